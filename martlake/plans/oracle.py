@@ -1,0 +1,17 @@
+"""SQL statements of query results, kept beside the operators as ``.sql`` files.
+
+Each file ``martlake/operators/sql/<query>.sql`` states in plain SQL (DuckDB
+dialect, over the raw tables as views under their own names) what the query of
+the same name returns. Tests run both and compare the rows.
+"""
+
+from __future__ import annotations
+
+from pathlib import Path
+
+SQL_DIR = Path(__file__).resolve().parent.parent / "operators" / "sql"
+
+
+def statements() -> dict[str, str]:
+    """Query name → SQL text, for every query that has a statement."""
+    return {p.stem: p.read_text() for p in sorted(SQL_DIR.glob("*.sql"))}
