@@ -87,3 +87,27 @@ def refresh_gold(spark: SparkSession, root: str | None = None) -> DataFrame:
         write_snapshot(df, f"{root}/{GOLD}/{GOLD_TABLE_FILES[name]}")
     rows = [(name, _count(spark, f"{root}/{GOLD}/{GOLD_TABLE_FILES[name]}")) for name in tables]
     return spark.createDataFrame(rows, "table_name string, row_count bigint")
+
+
+def triggered_refresh(spark: SparkSession, landing_root: str, root: str | None = None) -> DataFrame:
+    """One triggered run: land new files, then refresh silver and gold from all landed rows.
+
+    Safe to rerun or resume after a stop: landing is checkpointed per feed and
+    every silver and gold table is replaced. Returns one row per written table:
+    layer, table_name, row_count.
+    """
+    from martlake.streaming.ingest import RETAIL_FEEDS, land_entities, read_bronze_table
+
+    root = root or lake_root(spark)
+    bronze_root = f"{root}/bronze"
+    land_entities(spark, landing_root, bronze_root, f"{root}/_checkpoints/landing")
+    bronze = {f.entity: read_bronze_table(spark, f"{bronze_root}/{f.entity}") for f in RETAIL_FEEDS}
+    refresh_silver(spark, bronze, root)
+    gold = refresh_gold(spark, root)
+    paths = silver_paths(root)
+    rows = [("bronze", f.entity, bronze[f.entity].count()) for f in RETAIL_FEEDS]
+    rows += [("silver", e, _count(spark, paths[e])) for e in ENTITIES]
+    rows += [("silver", f"quarantine_{e}", _count(spark, paths[f"quarantine_{e}"])) for e in ENTITIES]
+    rows.append(("silver", "quality_run_summary", _count(spark, paths["quality_run_summary"])))
+    silver_gold = spark.createDataFrame(rows, "layer string, table_name string, row_count bigint")
+    return silver_gold.unionByName(gold.select(F.lit("gold").alias("layer"), "table_name", "row_count"))
