@@ -23,6 +23,27 @@ ORDER_TIMESTAMP_FORMATS: tuple[str, ...] = (
     "yyyy-MM-dd H:mm:ss",
 )
 
+# Text shapes each layout can parse (a superset of what it accepts). Checking
+# the shape first skips parse attempts that are bound to fail, which are the
+# expensive part of trying several layouts in turn.
+_Y = r"[+-]?[0-9]{4,}"
+_D12 = r"[0-9]{1,2}"
+_D2 = r"[0-9]{2}"
+LAYOUT_SHAPES: dict[str, str] = {
+    "M/d/yyyy H:mm": rf"^{_D12}/{_D12}/{_Y} {_D12}:{_D2}$",
+    "MM/dd/yyyy HH:mm": rf"^{_D2}/{_D2}/{_Y} {_D2}:{_D2}$",
+    "M/d/yyyy HH:mm": rf"^{_D12}/{_D12}/{_Y} {_D2}:{_D2}$",
+    "yyyy-MM-dd H:mm": rf"^{_Y}-{_D2}-{_D2} {_D12}:{_D2}$",
+    "yyyy-MM-dd HH:mm": rf"^{_Y}-{_D2}-{_D2} {_D2}:{_D2}$",
+    "yyyy-MM-dd HH:mm:ss": rf"^{_Y}-{_D2}-{_D2} {_D2}:{_D2}:{_D2}$",
+    "yyyy-MM-dd H:mm:ss": rf"^{_Y}-{_D2}-{_D2} {_D12}:{_D2}:{_D2}$",
+    "yyyy-MM-dd": rf"^{_Y}-{_D2}-{_D2}$",
+    "MM-dd-yyyy": rf"^{_D2}-{_D2}-{_Y}$",
+    "dd-MM-yyyy": rf"^{_D2}-{_D2}-{_Y}$",
+    "dd/MM/yyyy": rf"^{_D2}/{_D2}/{_Y}$",
+    "MM/dd/yyyy": rf"^{_D2}/{_D2}/{_Y}$",
+}
+
 # Layouts of return dates, tried in this order; the first that fits wins,
 # so 03-04-2020 is 4 March while 03/04/2020 is 3 April.
 RETURN_DATE_FORMATS: tuple[str, ...] = (
@@ -45,14 +66,20 @@ def parse_utc_wallclock(c: str | Column, formats: Sequence[str] = ORDER_TIMESTAM
     A fixed ``+0000`` offset is appended to the text and to each pattern so the
     result never depends on the session time zone.
     """
-    text = F.concat(_col(c), F.lit(" +0000"))
-    return F.coalesce(*[F.try_to_timestamp(text, F.lit(f + " xx")) for f in formats])
+    raw = _col(c)
+    text = F.concat(raw, F.lit(" +0000"))
+    return F.coalesce(*[_guarded(raw, f, F.try_to_timestamp(text, F.lit(f + " xx"))) for f in formats])
+
+
+def _guarded(text: Column, layout: str, parsed: Column) -> Column:
+    shape = LAYOUT_SHAPES.get(layout)
+    return parsed if shape is None else F.when(text.rlike(shape), parsed)
 
 
 def parse_date(c: str | Column, formats: Sequence[str] = RETURN_DATE_FORMATS) -> Column:
     """Trim and parse date text by the first fitting layout; impossible dates are NULL."""
     text = F.trim(_col(c))
-    return F.coalesce(*[F.try_to_date(text, f) for f in formats])
+    return F.coalesce(*[_guarded(text, f, F.try_to_date(text, f)) for f in formats])
 
 
 def read_double(c: str | Column) -> Column:

@@ -65,9 +65,23 @@ VALID_RETURN_STATUSES = ("Rejected", "Approved", "Pending")
 EMAIL_PLACEHOLDER = "missing_email"
 
 
+_COLUMN_CACHE: dict[int, tuple[DataFrame, dict[str, str]]] = {}
+
+
+def _lowered_columns(df: DataFrame) -> dict[str, str]:
+    """Lower-cased name → actual name, fetched from the JVM once per frame."""
+    hit = _COLUMN_CACHE.get(id(df))
+    if hit is None or hit[0] is not df:
+        hit = (df, {c.lower(): c for c in df.columns})
+        if len(_COLUMN_CACHE) > 256:
+            _COLUMN_CACHE.clear()
+        _COLUMN_CACHE[id(df)] = hit
+    return hit[1]
+
+
 def col_or_null(df: DataFrame, name: str, dtype: str = "string") -> Column:
     """The column if the frame has it (case-insensitively), else a typed NULL."""
-    lowered = {c.lower(): c for c in df.columns}
+    lowered = _lowered_columns(df)
     if name.lower() in lowered:
         return F.col(f"`{lowered[name.lower()]}`")
     return F.lit(None).cast(dtype)

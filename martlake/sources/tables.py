@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,15 +24,36 @@ def read_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet")
     """Read the table ``name`` stored under ``root`` (``root/name.parquet`` or ``root/name``)."""
     path = f"{root.rstrip('/')}/{name}"
     if fmt == "parquet" and not name.endswith(".parquet"):
-        path_with_ext = path + ".parquet"
-        if _exists(spark, path_with_ext):
-            path = path_with_ext
+        try:
+            return spark.read.format(fmt).load(path + ".parquet")
+        except Exception as exc:
+            if "PATH_NOT_FOUND" not in str(exc):
+                raise
     return spark.read.format(fmt).load(path)
 
 
-def read_bronze(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    """The six raw retail feeds stored under ``root``, keyed by entity."""
-    return {entity: read_table(spark, root, table) for entity, table in BRONZE_TABLES.items()}
+class LazyTables(Mapping):
+    """Tables under one root, each read on first use (so a job reads only the feeds it needs)."""
+
+    def __init__(self, spark: SparkSession, root: str, names: dict[str, str]):
+        self._spark, self._root, self._names = spark, root, names
+        self._frames: dict[str, DataFrame] = {}
+
+    def __getitem__(self, key: str) -> DataFrame:
+        if key not in self._frames:
+            self._frames[key] = read_table(self._spark, self._root, self._names[key])
+        return self._frames[key]
+
+    def __iter__(self):
+        return iter(self._names)
+
+    def __len__(self) -> int:
+        return len(self._names)
+
+
+def read_bronze(spark: SparkSession, root: str) -> Mapping[str, DataFrame]:
+    """The six raw retail feeds stored under ``root``, keyed by entity, read on first use."""
+    return LazyTables(spark, root, BRONZE_TABLES)
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
