@@ -40,3 +40,19 @@ def safe_ratio(num: str | Column, den: str | Column) -> Column:
 def sha256_key(*cols: str | Column) -> Column:
     """Lower-case SHA-256 hex digest of the values joined by ``|``."""
     return F.sha2(F.concat_ws("|", *[_col(c).cast("string") for c in cols]), 256)
+
+
+def plain_decimal_text(c: str | Column) -> Column:
+    """A number as plain decimal text: the digits of its shortest exact form, no exponent, no trailing zeros.
+
+    ``1.0E-7`` becomes ``0.0000001`` and ``1234.5`` stays ``1234.5``; the text
+    reads back to the same double. Magnitudes of 1e17 and above keep Spark's
+    own text form. NULL stays NULL.
+    """
+    x = _col(c)
+    shortest = x.cast("string")
+    wide = shortest.try_cast("decimal(38,20)").cast("string")
+    trimmed = F.regexp_replace(F.regexp_replace(wide, r"0+$", ""), r"\.$", "")
+    return F.when(x.isNull(), F.lit(None).cast("string")) \
+        .when(F.isnan(x.cast("double")) | (F.abs(x.cast("double")) >= F.lit(1e17)), shortest) \
+        .otherwise(F.coalesce(trimmed, shortest))

@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from martlake.functions.numeric import plain_decimal_text
 from martlake.operators.quality import col_or_null
 
 Encoder = Callable[[str], Sequence[float]]
@@ -32,8 +33,7 @@ UNKNOWN = "unknown"
 
 def plain_number(c: Column) -> Column:
     """A number as plain decimal text (no exponent, no trailing zeros); NULL stays NULL."""
-    text = c.try_cast("decimal(38,9)").cast("string")
-    return F.when(text.contains("."), F.regexp_replace(text, r"\.?0+$", "")).otherwise(text)
+    return plain_decimal_text(c)
 
 
 def _or_unknown(c: Column) -> Column:

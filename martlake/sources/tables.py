@@ -8,6 +8,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martlake.functions.numeric import plain_decimal_text
+
 BRONZE_TABLES = {
     "customers": "bronze_customers",
     "orders": "bronze_orders",
@@ -113,7 +115,8 @@ def export_csv(df: DataFrame, path: str) -> None:
     written in a form that reads back to the same value.
     """
     out = df.select(*[
-        F.col(f.name).cast("string").alias(f.name) if f.dataType.typeName() in ("double", "float") else F.col(f.name)
+        plain_decimal_text(F.col(f.name)).alias(f.name) if f.dataType.typeName() in ("double", "float")
+        else F.col(f.name)
         for f in df.schema.fields
     ])
     (out.write.mode("overwrite")
