@@ -260,4 +260,75 @@ vendor_return_rate AS (
   LEFT JOIN (SELECT vendor_id, CAST(SUM(TRY_CAST(refund_amount AS DECIMAL(38, 9))) AS DOUBLE) AS refunds
              FROM fact_return GROUP BY vendor_id) r ON s.vendor_id = r.vendor_id
   LEFT JOIN dim_vendor v ON s.vendor_id = v.vendor_id
+),
+dim_customer AS (
+  SELECT customer_id, customer_email, customer_name, segment AS customer_segment, trim(region) AS region_name,
+    CASE trim(region) WHEN 'East' THEN 1 WHEN 'West' THEN 2 WHEN 'North' THEN 3 WHEN 'South' THEN 4
+                      WHEN 'Central' THEN 5 ELSE 99 END AS region_key,
+    country, city, state, postal_code
+  FROM silver_customers
+),
+match_returns AS (
+  SELECT f.order_id, f.customer_id, f.region_key, f.vendor_id, f.return_reason, f.refund_amount, f.return_date,
+    f.return_status, c.customer_name, c.customer_email, c.customer_segment, c.region_name,
+    f.order_id IN (SELECT order_id FROM fact_sales) AS order_found,
+    lower(trim(f.return_status)) AS return_status_norm, lower(trim(f.return_reason)) AS return_reason_norm
+  FROM fact_return f LEFT JOIN dim_customer c ON f.customer_id = c.customer_id
+),
+return_profile AS (
+  SELECT customer_id, customer_name, customer_email, customer_segment, region_name,
+    CAST(COUNT(*) AS INTEGER) AS total_returns,
+    floor(CAST(SUM(CAST(coalesce(refund_amount, 0.0) AS DECIMAL(38, 9))) AS DOUBLE) * 100 + 0.5) / 100
+      AS total_return_value,
+    floor(CAST(SUM(CAST(coalesce(refund_amount, 0.0) AS DECIMAL(38, 9))) AS DOUBLE) / COUNT(*) * 100 + 0.5) / 100
+      AS avg_return_value,
+    CAST(COUNT(*) FILTER (WHERE return_status_norm = 'rejected') AS INTEGER) AS rejected_returns,
+    CAST(COUNT(*) FILTER (WHERE return_status_norm = 'approved') AS INTEGER) AS approved_returns,
+    CAST(COUNT(DISTINCT region_key) AS INTEGER) AS distinct_return_regions,
+    CAST(COUNT(*) FILTER (WHERE NOT order_found) AS INTEGER) AS unmatched_returns,
+    COUNT(*) FILTER (WHERE return_status_norm = 'rejected') / COUNT(*) AS rejected_ratio,
+    COUNT(*) FILTER (WHERE NOT order_found) / COUNT(*) AS unmatched_ratio
+  FROM match_returns
+  GROUP BY customer_id, customer_name, customer_email, customer_segment, region_name
+),
+top_return_reason AS (
+  SELECT customer_id, return_reason_norm AS top_return_reason, cnt AS top_reason_count,
+    cnt / total AS top_reason_share
+  FROM (
+    SELECT customer_id, return_reason_norm, cnt, SUM(cnt) OVER (PARTITION BY customer_id) AS total,
+      ROW_NUMBER() OVER (PARTITION BY customer_id ORDER BY cnt DESC, return_reason_norm) AS rn
+    FROM (SELECT customer_id, return_reason_norm, COUNT(*) AS cnt FROM match_returns GROUP BY ALL)
+  ) WHERE rn = 1
+),
+score_return_risk AS (
+  SELECT *, r0_no_matching_order * 25 + r1_high_return_count * 15 + r2_high_total_value * 15
+      + r3_high_avg_refund * 10 + r4_high_rejected_ratio * 10 + r5_cross_region * 10 + r6_repeat_reason * 15
+      AS anomaly_score,
+    concat_ws(';',
+      CASE WHEN r0_no_matching_order = 1 THEN 'R0_no_matching_order' END,
+      CASE WHEN r1_high_return_count = 1 THEN 'R1_high_return_count' END,
+      CASE WHEN r2_high_total_value = 1 THEN 'R2_high_total_return_value' END,
+      CASE WHEN r3_high_avg_refund = 1 THEN 'R3_high_avg_refund' END,
+      CASE WHEN r4_high_rejected_ratio = 1 THEN 'R4_high_rejected_ratio' END,
+      CASE WHEN r5_cross_region = 1 THEN 'R5_cross_region_returns' END,
+      CASE WHEN r6_repeat_reason = 1 THEN 'R6_repeated_return_reason' END) AS rules_violated
+  FROM (
+    SELECT p.*, t.top_return_reason, coalesce(t.top_reason_share, 0.0) AS top_reason_share,
+      CAST(p.unmatched_returns >= 1 AS INTEGER) AS r0_no_matching_order,
+      CAST(p.total_returns >= 4 AS INTEGER) AS r1_high_return_count,
+      CAST(p.total_return_value >= 1000 AS INTEGER) AS r2_high_total_value,
+      CAST(p.avg_return_value >= 200 AS INTEGER) AS r3_high_avg_refund,
+      CAST(p.rejected_ratio >= 0.5 AND p.total_returns >= 4 AS INTEGER) AS r4_high_rejected_ratio,
+      CAST(p.distinct_return_regions >= 3 AS INTEGER) AS r5_cross_region,
+      CAST(coalesce(t.top_reason_share, 0.0) >= 0.7 AND p.total_returns >= 5 AS INTEGER) AS r6_repeat_reason
+    FROM return_profile p LEFT JOIN top_return_reason t ON p.customer_id IS NOT DISTINCT FROM t.customer_id
+  )
+),
+sales_slice AS (
+  SELECT f.order_id, f.customer_id, f.customer_segment, f.product_id, f.vendor_id, f.region_key, n.region_name,
+    f.year_month, f.sales_amount, f.quantity, f.profit
+  FROM fact_sales f JOIN region_names n ON f.region_key = n.region_key
+),
+returns_slice AS (
+  SELECT f.*, n.region_name FROM fact_return f JOIN region_names n ON f.region_key = n.region_key
 )
