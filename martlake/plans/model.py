@@ -7,6 +7,7 @@ inside one query). Nothing runs until an action or a write.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator, Mapping
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
@@ -16,6 +17,39 @@ from martlake.operators import marts, quality, star
 from martlake.operators.quality import ENTITIES, Staged
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a feed over the session's cores when its scan yields fewer partitions than that.
+
+    A small feed stored as one Parquet row group scans as one task, which would
+    then parse every row alone; a feed with at least one split per core is left
+    as it is, so at scale this adds nothing.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
+class LazyMap(Mapping):
+    """A mapping whose values are built on first access, one key at a time."""
+
+    def __init__(self, keys, build: Callable[[str], object]):
+        self._keys, self._build, self._values = tuple(keys), build, {}
+
+    def __getitem__(self, key: str):
+        if key not in self._values:
+            if key not in self._keys:
+                raise KeyError(key)
+            self._values[key] = self._build(key)
+        return self._values[key]
+
+    def __iter__(self) -> Iterator[str]:
+        return iter(self._keys)
+
+    def __len__(self) -> int:
+        return len(self._keys)
+
+
 class RetailModel:
     """Silver, gold and marts derived from the six bronze feeds (or from stored silver tables)."""
 
@@ -29,8 +63,8 @@ class RetailModel:
 
     # ------------------------------------------------------------------ silver
     @cached_property
-    def staged(self) -> dict[str, Staged]:
-        return {e: quality.stage(e, self.bronze[e], self.run_ts) for e in ENTITIES}
+    def staged(self) -> Mapping[str, Staged]:
+        return LazyMap(ENTITIES, lambda e: quality.stage(e, spread(self.bronze[e]), self.run_ts))
 
     def silver(self, entity: str) -> DataFrame:
         if self._silver_tables is not None:
@@ -38,16 +72,16 @@ class RetailModel:
         return self._clean[entity]
 
     @cached_property
-    def _clean(self) -> dict[str, DataFrame]:
-        return {e: self.staged[e].clean() for e in ENTITIES}
+    def _clean(self) -> Mapping[str, DataFrame]:
+        return LazyMap(ENTITIES, lambda e: self.staged[e].clean())
 
     @cached_property
-    def clean(self) -> dict[str, DataFrame]:
-        return {e: self.silver(e) for e in ENTITIES}
+    def clean(self) -> Mapping[str, DataFrame]:
+        return LazyMap(ENTITIES, self.silver)
 
     @cached_property
-    def quarantine(self) -> dict[str, DataFrame]:
-        return {e: self.staged[e].quarantine() for e in ENTITIES}
+    def quarantine(self) -> Mapping[str, DataFrame]:
+        return LazyMap(ENTITIES, lambda e: self.staged[e].quarantine())
 
     # ------------------------------------------------------------------ gold
     @cached_property

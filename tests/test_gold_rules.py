@@ -171,3 +171,20 @@ def test_repartitioning_changes_no_result(spark, medium_dir):
     a = jobs.monthly_revenue_by_region(spark, medium_dir).collect()
     b = RetailModel(shuffled).monthly_revenue_by_region.collect()
     assert sorted(map(tuple, a)) == sorted(map(tuple, b))
+
+
+@pytest.mark.parametrize("buckets", [1, 3, 64])
+def test_distributed_percent_rank_equals_window(spark, buckets):
+    from pyspark.sql import Window
+
+    rows = [(reg, f"P{i}", s, q) for reg in ("East", "West", None) for i, (s, q) in enumerate(
+        [(None, 1.0), (None, None), (0.0, 2.0), (0.0, 2.0), (5.0, None), (5.0, 1.0), (7.5, 0.0), (100.0, 3.0),
+         (0.0, 2.0), (3.0, 3.0)])] + [("Solo", "X", 1.0, 1.0)]
+    df = spark.createDataFrame(rows, "region_name string, product_id string, region_product_sales double, "
+                                     "region_product_qty double")
+    w = Window.partitionBy("region_name").orderBy(F.col("region_product_sales").asc_nulls_first(),
+                                                  F.col("region_product_qty").asc_nulls_first())
+    want = {(r.region_name, r.product_id): r.p
+            for r in df.select("region_name", "product_id", F.percent_rank().over(w).alias("p")).collect()}
+    got = {(r.region_name, r.product_id): r._pct for r in kpis.low_sales_percent_rank(df, buckets=buckets).collect()}
+    assert got == pytest.approx(want)
