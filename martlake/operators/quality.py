@@ -103,6 +103,39 @@ def tag_failures(rules: Sequence[tuple[str, Column]]) -> Column:
     return F.concat_ws(";", *[F.when(test, F.lit(code)) for code, test in rules])
 
 
+def repair_swapped_columns(a: Column, b: Column, source_path: Column, fragment: str) -> tuple[Column, Column]:
+    """The two columns with their values exchanged on rows whose lower-cased source path contains ``fragment``.
+
+    For a file whose values sit in each other's column (read by name, the
+    header and values disagree), e.g. city and state.
+    """
+    swapped = F.lower(source_path).contains(fragment)
+    return F.when(swapped, b).otherwise(a), F.when(swapped, a).otherwise(b)
+
+
+def impute_with_flag(value: Column, placeholder: str) -> tuple[Column, Column]:
+    """NULL or blank becomes ``placeholder`` (flag true); anything else is trimmed (flag false)."""
+    missing = is_blank(value)
+    return F.when(missing, F.lit(placeholder)).otherwise(F.trim(value)), missing
+
+
+def order_milestones(purchase: Column, approved: Column, carrier: Column, delivered: Column) -> dict[str, Column]:
+    """Milestone fields of an order from its parsed times.
+
+    A missing approval takes the purchase time and is flagged as automatic.
+    The two delay flags mean the milestone time is missing, not that it is late.
+    """
+    return {
+        "order_approved_ts": F.coalesce(approved, purchase),
+        "auto_approved_flag": approved.isNull(),
+        "carrier_delay_flag": carrier.isNull(),
+        "customer_delay_flag": delivered.isNull(),
+        "carrier_fulfillment_status": F.when(carrier.isNull(), F.lit("Not picked"))
+        .otherwise(F.lit("Picked up / in transit")),
+        "customer_delivery_status": F.when(delivered.isNull(), F.lit("Not delivered")).otherwise(F.lit("Delivered")),
+    }
+
+
 @dataclass(frozen=True)
 class Staged:
     """Harmonised rows of one entity with their failure codes, and the two output layouts."""
@@ -127,10 +160,9 @@ def stage_customers(raw: DataFrame, run_ts: Column | None = None,
                     swapped_path: str = SWAPPED_CITY_STATE_PATH) -> Staged:
     """Customers: coalesce id, email and name spellings, map segment and region, repair swapped city/state."""
     cid = first_present(raw, CUSTOMER_ID_ALIASES, F.trim)
-    email_any = first_present(raw, CUSTOMER_EMAIL_ALIASES)
-    email_missing = is_blank(email_any)
-    swapped = F.lower(col_or_null(raw, "_source_file_path")).contains(swapped_path)
-    city, state = col_or_null(raw, "city"), col_or_null(raw, "state")
+    email, email_missing = impute_with_flag(first_present(raw, CUSTOMER_EMAIL_ALIASES), EMAIL_PLACEHOLDER)
+    city, state = repair_swapped_columns(col_or_null(raw, "city"), col_or_null(raw, "state"),
+                                         col_or_null(raw, "_source_file_path"), swapped_path)
     segment = normalize_segment(col_or_null(raw, "segment"))
     country = col_or_null(raw, "country")
     rules = [
@@ -143,14 +175,14 @@ def stage_customers(raw: DataFrame, run_ts: Column | None = None,
         col_or_null(raw, "customerid").alias("customerid"),
         col_or_null(raw, "cust_id").alias("cust_id"),
         col_or_null(raw, "customer_identifier").alias("customer_identifier"),
-        F.when(email_missing, F.lit(EMAIL_PLACEHOLDER)).otherwise(F.trim(email_any)).alias("customer_email"),
+        email.alias("customer_email"),
         col_or_null(raw, "email_address").alias("email_address"),
         first_present(raw, CUSTOMER_NAME_ALIASES).alias("customer_name"),
         col_or_null(raw, "full_name").alias("full_name"),
         segment.alias("segment"),
         country.alias("country"),
-        F.when(swapped, state).otherwise(city).alias("city"),
-        F.when(swapped, city).otherwise(state).alias("state"),
+        city.alias("city"),
+        state.alias("state"),
         col_or_null(raw, "postal_code").alias("postal_code"),
         normalize_region(col_or_null(raw, "region")).alias("region"),
         email_missing.alias("email_missing_flag"),
@@ -177,6 +209,7 @@ def stage_orders(raw: DataFrame, run_ts: Column | None = None) -> Staged:
     approved_raw = parsed["order_approved_at"]
     carrier = parsed["order_delivered_carrier_date"]
     delivered = parsed["order_delivered_customer_date"]
+    milestones = order_milestones(purchase, approved_raw, carrier, delivered)
     vendor = col_or_null(raw, "vendor_id")
     ship_raw = col_or_null(raw, "ship_mode")
     rules = [
@@ -195,17 +228,12 @@ def stage_orders(raw: DataFrame, run_ts: Column | None = None) -> Staged:
         col_or_null(raw, "order_status").alias("order_status"),
         *[col_or_null(raw, c).alias(c) for c in ORDER_TIME_COLUMNS],
         purchase.alias("order_purchase_ts"),
-        F.coalesce(approved_raw, purchase).alias("order_approved_ts"),
+        milestones["order_approved_ts"].alias("order_approved_ts"),
         carrier.alias("order_delivered_carrier_ts"),
         delivered.alias("order_delivered_customer_ts"),
         parsed["order_estimated_delivery_date"].alias("order_estimated_delivery_ts"),
-        approved_raw.isNull().alias("auto_approved_flag"),
-        carrier.isNull().alias("carrier_delay_flag"),
-        delivered.isNull().alias("customer_delay_flag"),
-        F.when(carrier.isNull(), F.lit("Not picked")).otherwise(F.lit("Picked up / in transit"))
-        .alias("carrier_fulfillment_status"),
-        F.when(delivered.isNull(), F.lit("Not delivered")).otherwise(F.lit("Delivered"))
-        .alias("customer_delivery_status"),
+        *[milestones[k].alias(k) for k in ("auto_approved_flag", "carrier_delay_flag", "customer_delay_flag",
+                                           "carrier_fulfillment_status", "customer_delivery_status")],
         tag_failures(rules).alias("failure_reasons"),
         col_or_null(raw, "_ingest_timestamp", "timestamp").alias("_ingest_timestamp"),
         col_or_null(raw, "_source_file_path").alias("_source_file_path"),

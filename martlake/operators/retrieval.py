@@ -139,14 +139,30 @@ def embedding_udf(encoder: Encoder):
     return embed
 
 
+def spread_for_python(df: DataFrame, per_core: int = 2) -> DataFrame:
+    """Spread rows evenly over ``per_core`` partitions per core before a Python stage.
+
+    Adaptive execution sizes partitions by bytes, so a small but CPU-heavy
+    input (texts to encode) may arrive in a few partitions; encoding then runs
+    on a few cores. A round-robin repartition restores full parallelism.
+    """
+    return df.repartition(df.sparkSession.sparkContext.defaultParallelism * per_core)
+
+
+def with_embedding(df: DataFrame, text: str | Column, encoder: Encoder | None = None,
+                   name: str = "embedding") -> DataFrame:
+    """Add the unit-length encoder vector of ``text`` as column ``name``."""
+    enc = embedding_udf(encoder or HashingEncoder())
+    t = F.col(text) if isinstance(text, str) else text
+    return spread_for_python(df).withColumn(name, enc(t))
+
+
 def embed_documents(docs: DataFrame, questions: DataFrame, encoder: Encoder | None = None) -> DataFrame:
     """Unit vectors for every corpus document (kind ``document``) and every question (kind ``question``)."""
-    enc = embedding_udf(encoder or HashingEncoder())
     d = docs.select(F.lit("document").alias("kind"), F.col("doc_id").alias("item_id"), F.col("text"))
     q = questions.select(F.lit("question").alias("kind"), F.col("question_id").cast("string").alias("item_id"),
                          F.coalesce(F.col("question"), F.lit("")).alias("text"))
-    both = d.unionByName(q)
-    return both.select("kind", "item_id", "text", enc(F.col("text")).alias("embedding"))
+    return with_embedding(d.unionByName(q), "text", encoder).select("kind", "item_id", "text", "embedding")
 
 
 # ------------------------------------------------------------------ exact top-k

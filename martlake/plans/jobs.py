@@ -334,11 +334,10 @@ def embed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _hits(spark: SparkSession, data_dir: str, encoder=None) -> tuple[DataFrame, DataFrame]:
     """Embedded questions and their exact top-12 hits, with the embeddings stored once."""
-    enc = retrieval.embedding_udf(encoder or retrieval.HashingEncoder())
     questions = user_questions(spark, data_dir)
-    docs = materialize(_corpus(model_of(spark, data_dir)).withColumn("embedding", enc(F.col("text"))))
-    qv = materialize(questions.select("question_id", "question",
-                                      enc(F.coalesce(F.col("question"), F.lit(""))).alias("embedding")))
+    docs = materialize(retrieval.with_embedding(_corpus(model_of(spark, data_dir)), "text", encoder))
+    qv = materialize(retrieval.with_embedding(questions.select("question_id", "question"),
+                                              F.coalesce(F.col("question"), F.lit("")), encoder))
     return qv, retrieval.retrieve_candidates(qv, docs, k=12)
 
 
