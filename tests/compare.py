@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import glob
+import json
 import math
 import os
 
 import duckdb
 import pandas as pd
 
+JSON_COLUMNS = {"payload", "kpi_payload_json", "retrieved_documents"}
 CLOCK_COLUMNS = {"silver_load_ts", "silver_evaluated_at", "evaluated_at", "generated_at", "asked_at"}
 
 
@@ -68,6 +70,10 @@ def assert_same_rows(spark_df, sql: str, data_dir: str) -> None:
         got[c] = got[c].map(lambda v: None if v is None else str(v)[:10])
         want[c] = want[c].map(lambda v: None if v is None or (isinstance(v, float) and math.isnan(v)) or v is pd.NaT
                               else str(v)[:10])
+    for c in cols:
+        if c in JSON_COLUMNS:
+            got[c] = got[c].map(lambda v: None if v is None else json.dumps(json.loads(v), sort_keys=True))
+            want[c] = want[c].map(lambda v: None if v is None else json.dumps(json.loads(v), sort_keys=True))
     g, w = _rows(got, cols), _rows(want, cols)
     assert len(g) == len(w), f"row counts differ: spark {len(g)} vs sql {len(w)}"
     diffs = [(a, b) for a, b in zip(g, w) if a != b]
