@@ -230,10 +230,20 @@ def slow_mover_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpis.slow_mover_exposure(kpis.slow_movers(model_of(spark, data_dir).product_region_monthly))
 
 
+def _stored_marts(m: RetailModel) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The three marts the KPI payloads read, each computed once and checkpointed.
+
+    The payloads read each mart from several branches; the marts are small
+    (bounded by months, regions, vendors and products), so storing them once is
+    cheaper than recomputing the facts for every branch.
+    """
+    return (materialize(m.monthly_revenue_by_region), materialize(m.vendor_return_rate),
+            materialize(m.product_region_monthly))
+
+
 def kpi_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three JSON KPI payloads for the executive summaries."""
-    m = model_of(spark, data_dir)
-    return kpis.kpi_payloads(m.monthly_revenue_by_region, m.vendor_return_rate, m.product_region_monthly)
+    return kpis.kpi_payloads(*_stored_marts(model_of(spark, data_dir)))
 
 
 def revenue_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -394,8 +404,7 @@ def product_qa_answers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def executive_insights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Executive summaries beside their KPI payloads; appends to ai_business_insights."""
-    m = model_of(spark, data_dir)
-    payloads = kpis.kpi_payloads(m.monthly_revenue_by_region, m.vendor_return_rate, m.product_region_monthly)
+    payloads = kpis.kpi_payloads(*_stored_marts(model_of(spark, data_dir)))
     insights = narrate.executive_insights(payloads)
     append_log(insights, table_path(spark, "reports", "ai_business_insights"))
     return insights
