@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martlake.operators import dashboard, kpis, narrate, profiling, quality, retrieval, risk, star
+from martlake.operators import dashboard, kpis, narrate, operations, profiling, quality, retrieval, risk, star
 from martlake.plans.model import RetailModel
 from martlake.plans.refresh import refresh_gold, refresh_silver
 from martlake.session import materialize
@@ -449,3 +449,20 @@ def export_result_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     export_csv(model_of(spark, data_dir).monthly_revenue_by_region, path)
     return read_csv_export(spark, path)
 
+
+
+# ------------------------------------------------------------------ operational reports
+
+def delivery_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per purchase month and ship mode: order milestones reached, on-time deliveries and mean delivery days."""
+    return operations.delivery_performance(model_of(spark, data_dir).silver("orders"))
+
+
+def vendor_reason_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per vendor and return reason: returns, refunds and share of the vendor's returns."""
+    return operations.vendor_reason_mix(model_of(spark, data_dir).fact_return)
+
+
+def quarantine_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected rows per entity, rule code and landing month."""
+    return operations.quarantine_trend(model_of(spark, data_dir).quarantine)
