@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from martlake.operators import quality
 from martlake.operators.quality import ENTITIES
 from martlake.plans.model import RetailModel
-from martlake.sources.tables import lake_root, write_snapshot
+from martlake.sources.tables import count_rows, lake_root, write_snapshots
 
 SILVER = "silver"
 GOLD = "gold"
@@ -48,10 +48,6 @@ def read_silver(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     return {e: spark.read.parquet(p[e]) for e in ENTITIES}
 
 
-def _count(spark: SparkSession, path: str) -> int:
-    return spark.read.parquet(path).count()
-
-
 def refresh_silver(spark: SparkSession, bronze: dict[str, DataFrame], root: str | None = None) -> DataFrame:
     """Write six clean and six quarantine tables, the run summary and expectation counts.
 
@@ -61,16 +57,21 @@ def refresh_silver(spark: SparkSession, bronze: dict[str, DataFrame], root: str
     paths = silver_paths(root)
     run_ts = F.lit(spark.range(1).select(F.current_timestamp()).first()[0])
     model = RetailModel(bronze, run_ts)
+    layer = {}
     for e in ENTITIES:
-        write_snapshot(model.staged[e].clean(), paths[e])
-        write_snapshot(model.staged[e].quarantine(), paths[f"quarantine_{e}"])
+        layer[paths[e]] = model.staged[e].clean()
+        layer[paths[f"quarantine_{e}"]] = model.staged[e].quarantine()
+    write_snapshots(layer)
     written_clean = {e: spark.read.parquet(paths[e]) for e in ENTITIES}
     written_quarantine = {e: spark.read.parquet(paths[f"quarantine_{e}"]) for e in ENTITIES}
-    write_snapshot(quality.quality_run_summary(written_clean, written_quarantine, run_ts),
-                   paths["quality_run_summary"])
-    write_snapshot(quality.expectation_metrics(written_clean), paths["expectation_metrics"])
-    rows = [(e, bronze[e].count(), _count(spark, paths[e]), _count(spark, paths[f"quarantine_{e}"]))
-            for e in ENTITIES]
+    write_snapshots({
+        paths["quality_run_summary"]: quality.quality_run_summary(written_clean, written_quarantine, run_ts),
+        paths["expectation_metrics"]: quality.expectation_metrics(written_clean),
+    })
+    counts = count_rows({**{f"bronze:{e}": bronze[e] for e in ENTITIES},
+                         **{f"clean:{e}": written_clean[e] for e in ENTITIES},
+                         **{f"quarantine:{e}": written_quarantine[e] for e in ENTITIES}})
+    rows = [(e, counts[f"bronze:{e}"], counts[f"clean:{e}"], counts[f"quarantine:{e}"]) for e in ENTITIES]
     return spark.createDataFrame(rows, "entity string, input_rows bigint, accepted_count bigint, "
                                        "rejected_count bigint")
 
@@ -83,9 +84,9 @@ def refresh_gold(spark: SparkSession, root: str | None = None) -> DataFrame:
     root = root or lake_root(spark)
     model = RetailModel(silver_tables=read_silver(spark, root))
     tables = model.gold_tables()
-    for name, df in tables.items():
-        write_snapshot(df, f"{root}/{GOLD}/{GOLD_TABLE_FILES[name]}")
-    rows = [(name, _count(spark, f"{root}/{GOLD}/{GOLD_TABLE_FILES[name]}")) for name in tables]
+    write_snapshots({f"{root}/{GOLD}/{GOLD_TABLE_FILES[name]}": df for name, df in tables.items()})
+    counts = count_rows({name: spark.read.parquet(f"{root}/{GOLD}/{GOLD_TABLE_FILES[name]}") for name in tables})
+    rows = [(name, counts[name]) for name in tables]
     return spark.createDataFrame(rows, "table_name string, row_count bigint")
 
 
@@ -105,9 +106,10 @@ def triggered_refresh(spark: SparkSession, landing_root: str, root: str | None =
     refresh_silver(spark, bronze, root)
     gold = refresh_gold(spark, root)
     paths = silver_paths(root)
-    rows = [("bronze", f.entity, bronze[f.entity].count()) for f in RETAIL_FEEDS]
-    rows += [("silver", e, _count(spark, paths[e])) for e in ENTITIES]
-    rows += [("silver", f"quarantine_{e}", _count(spark, paths[f"quarantine_{e}"])) for e in ENTITIES]
-    rows.append(("silver", "quality_run_summary", _count(spark, paths["quality_run_summary"])))
+    silver_names = [*ENTITIES, *[f"quarantine_{e}" for e in ENTITIES], "quality_run_summary"]
+    counts = count_rows({**{f"bronze:{f.entity}": bronze[f.entity] for f in RETAIL_FEEDS},
+                         **{f"silver:{n}": spark.read.parquet(paths[n]) for n in silver_names}})
+    rows = [("bronze", f.entity, counts[f"bronze:{f.entity}"]) for f in RETAIL_FEEDS]
+    rows += [("silver", n, counts[f"silver:{n}"]) for n in silver_names]
     silver_gold = spark.createDataFrame(rows, "layer string, table_name string, row_count bigint")
     return silver_gold.unionByName(gold.select(F.lit("gold").alias("layer"), "table_name", "row_count"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -103,6 +104,34 @@ def write_snapshot(df: DataFrame, path: str, fmt: str = "parquet", partition_by:
     writer.save(path)
 
 
+def write_snapshots(tables: Mapping[str, DataFrame], fmt: str = "parquet", parallel: int = 4) -> None:
+    """Replace several independent tables (path → rows), submitting up to ``parallel`` write jobs at once.
+
+    The jobs share the session's executors; small writes that leave most cores
+    idle then overlap instead of queueing one after another.
+    """
+    if parallel <= 1 or len(tables) <= 1:
+        for path, df in tables.items():
+            write_snapshot(df, path, fmt)
+        return
+    with ThreadPoolExecutor(max_workers=parallel) as pool:
+        futures = [pool.submit(write_snapshot, df, path, fmt) for path, df in tables.items()]
+        for f in futures:
+            f.result()
+
+
+def count_rows(frames: Mapping[str, DataFrame]) -> dict[str, int]:
+    """Row counts of several frames in one job (a union of one-row counts, collected once)."""
+    parts = [df.agg(F.count(F.lit(1)).alias("n")).select(F.lit(name).alias("name"), "n")
+             for name, df in frames.items()]
+    if not parts:
+        return {}
+    union = parts[0]
+    for p in parts[1:]:
+        union = union.unionByName(p)
+    return {r["name"]: int(r["n"]) for r in union.collect()}
+
+
 def append_log(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     """Append rows to a log table, creating it on first use; earlier rows stay."""
     df.write.mode("append").format(fmt).save(path)
