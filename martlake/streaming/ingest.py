@@ -18,6 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 from martlake.sources.files import SOURCE_PATH, read_csv_files, read_json_files
 
@@ -49,16 +50,14 @@ RETAIL_FEEDS: tuple[Feed, ...] = (
 )
 
 
-def ingest_feed(spark: SparkSession, root: str, pattern: str, target: str, checkpoint: str, fmt: str = "csv",
-                max_files_per_trigger: int = 1000) -> int:
-    """Land every not-yet-landed file under ``root`` whose name matches ``pattern`` into ``target``.
+def start_feed(spark: SparkSession, root: str, pattern: str, target: str, checkpoint: str, fmt: str = "csv",
+               max_files_per_trigger: int = 1000) -> tuple[StreamingQuery, list[int]]:
+    """Start one triggered landing pass (``availableNow``) for one feed; returns the query and its batch ids.
 
-    Runs one triggered pass (``availableNow``) and returns the number of
-    micro-batches it wrote. ``max_files_per_trigger`` bounds the list of paths
-    a batch handles.
+    ``max_files_per_trigger`` bounds the list of paths a batch handles.
     """
     reader = read_csv_files if fmt == "csv" else read_json_files
-    batches = []
+    batches: list[int] = []
 
     def land(batch: DataFrame, batch_id: int) -> None:
         paths = sorted(r.path for r in batch.select("path").collect())
@@ -79,6 +78,16 @@ def ingest_feed(spark: SparkSession, root: str, pattern: str, target: str, check
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True)
              .start())
+    return query, batches
+
+
+def ingest_feed(spark: SparkSession, root: str, pattern: str, target: str, checkpoint: str, fmt: str = "csv",
+                max_files_per_trigger: int = 1000) -> int:
+    """Land every not-yet-landed file under ``root`` whose name matches ``pattern`` into ``target``.
+
+    Runs one triggered pass and returns the number of micro-batches it wrote.
+    """
+    query, batches = start_feed(spark, root, pattern, target, checkpoint, fmt, max_files_per_trigger)
     query.awaitTermination()
     return len(batches)
 
@@ -90,10 +99,17 @@ def read_bronze_table(spark: SparkSession, target: str) -> DataFrame:
 
 def land_entities(spark: SparkSession, root: str, bronze_root: str, checkpoint_root: str,
                   feeds: tuple[Feed, ...] = RETAIL_FEEDS) -> dict[str, int]:
-    """Land each retail feed into ``bronze_root/<entity>``, each with its own checkpoint."""
-    return {f.entity: ingest_feed(spark, root, f.pattern, f"{bronze_root}/{f.entity}",
-                                  f"{checkpoint_root}/{f.entity}", f.fmt)
-            for f in feeds}
+    """Land each retail feed into ``bronze_root/<entity>``, each with its own checkpoint.
+
+    The feeds' streaming queries run side by side; returns the number of
+    micro-batches each wrote.
+    """
+    started = {f.entity: start_feed(spark, root, f.pattern, f"{bronze_root}/{f.entity}",
+                                    f"{checkpoint_root}/{f.entity}", f.fmt)
+               for f in feeds}
+    for query, _ in started.values():
+        query.awaitTermination()
+    return {entity: len(batches) for entity, (_, batches) in started.items()}
 
 
 def landed_files(spark: SparkSession, root: str, bronze_root: str,
