@@ -12,6 +12,7 @@ from __future__ import annotations
 import csv
 import io
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -86,11 +87,21 @@ CSV_OPTIONS = {
 }
 
 
+def read_headers(spark: SparkSession, paths: Sequence[str], parallel: int = 16) -> list[tuple[str, ...]]:
+    """First-line headers of many files, fetched concurrently (one small read per file)."""
+    with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(paths)))) as pool:
+        return list(pool.map(lambda p: read_header(spark, p), paths))
+
+
 def read_csv_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """Headered CSV files as one frame of text columns, matched by name across files, with lineage."""
+    """Headered CSV files as one frame of text columns, matched by name across files, with lineage.
+
+    Files are grouped by header line (read concurrently, one line per file);
+    each group is one native CSV read.
+    """
     groups: dict[tuple[str, ...], list[str]] = {}
-    for p in paths:
-        groups.setdefault(read_header(spark, p), []).append(p)
+    for p, header in zip(paths, read_headers(spark, paths)):
+        groups.setdefault(header, []).append(p)
     frames = []
     for header, group in groups.items():
         schema = T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(len(header))])
