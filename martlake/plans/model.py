@@ -17,16 +17,20 @@ from martlake.operators import marts, quality, star
 from martlake.operators.quality import ENTITIES, Staged
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a feed over the session's cores when its scan yields fewer partitions than that.
+def spread(df: DataFrame, bytes_per_partition: int = 256 << 10) -> DataFrame:
+    """Spread a feed over more tasks when its scan yields fewer partitions than its size warrants.
 
     A small feed stored as one Parquet row group scans as one task, which would
-    then parse every row alone; a feed with at least one split per core is left
-    as it is, so at scale this adds nothing.
+    then parse every row alone. The target is one partition per
+    ``bytes_per_partition`` of estimated input, capped at the session's cores;
+    a tiny feed stays in one partition and a feed that already scans as enough
+    splits (the normal case at scale) is left as it is.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
+    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    target = max(1, min(cores, -(-size // bytes_per_partition)))
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
     return df
 
 
