@@ -25,6 +25,7 @@ from pyspark.sql import types as T
 
 from martlake.functions.numeric import plain_decimal_text
 from martlake.operators.quality import col_or_null
+from martlake.session import ship_code_with_tasks
 
 Encoder = Callable[[str], Sequence[float]]
 
@@ -256,3 +257,6 @@ def assemble_context(questions: DataFrame, hits: DataFrame) -> DataFrame:
         F.transform(h, lambda x: x["doc_id"]).alias("hit_ids"),
         F.transform(h, lambda x: F.struct(x["doc_id"].alias("doc_id"), x["score"].alias("score"))).alias("hits"),
     )
+
+
+ship_code_with_tasks(__name__)

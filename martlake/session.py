@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import sys
 import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
@@ -64,3 +65,18 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def ship_code_with_tasks(*module_names: str) -> None:
+    """Serialise the named modules' functions and classes into the tasks that use them.
+
+    Python UDFs defined in these modules (and objects such as the default
+    encoder and model) then run on executors that cannot import this package,
+    without shipping it with ``--py-files``.
+    """
+    from pyspark import cloudpickle
+
+    for name in module_names:
+        module = sys.modules.get(name)
+        if module is not None:
+            cloudpickle.register_pickle_by_value(module)
