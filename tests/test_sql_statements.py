@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from martlake.plans import jobs
-from martlake.plans.oracle import statements
+from martlake.plans.statements import statements
 from tests.compare import assert_same_rows
 
 STATEMENTS = statements()
