@@ -181,7 +181,7 @@ def top_returners(summary: DataFrame, n: int = 10) -> DataFrame:
 
 
 def vendor_performance(sliced: DataFrame, vendors: DataFrame, n: int = 10) -> DataFrame:
-    """The ``n`` vendor names with the highest sales, with their profit margin %.
+    """The ``n`` vendor names with the highest sales, with their profit margin % of the rounded sales.
 
     Sales are summed per vendor id before meeting the vendor list, so the join
     is between two small tables and a vendor listed twice still doubles its rows.
@@ -192,10 +192,10 @@ def vendor_performance(sliced: DataFrame, vendors: DataFrame, n: int = 10) -> Da
     )
     named = per_vendor.join(vendors.select("vendor_id", "vendor_name"), "vendor_id", "inner")
     g = named.groupBy("vendor_name").agg(F.sum("s").cast("double").alias("s"), F.sum("p").cast("double").alias("p"))
-    gross = F.coalesce(F.col("s"), F.lit(0.0))
+    gross = round_half_up(F.coalesce(F.col("s"), F.lit(0.0)), 2)
     return (g.select(
         "vendor_name",
-        round_half_up(F.col("s"), 2).alias("vendor_gross_sales"),
+        gross.alias("vendor_gross_sales"),
         F.when(gross != 0, round_half_up(F.lit(100.0) * F.coalesce(F.col("p"), F.lit(0.0)) / gross, 1))
         .otherwise(F.lit(0.0)).alias("profit_margin_pct"),
     ).orderBy(F.col("vendor_gross_sales").desc_nulls_last(), F.col("vendor_name").asc()).limit(n))
