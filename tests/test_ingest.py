@@ -17,11 +17,6 @@ def write(path: str, text: str) -> None:
         fh.write(text)
 
 
-def rows_of(df):
-    return sorted((r.asDict() for r in df.drop("_ingest_timestamp").collect()),
-                  key=lambda d: (d["_source_file_path"], str(d.get("customer_id")), str(d.get("cust_id"))))
-
-
 def test_csv_landing_survives_restarts_and_new_columns(spark):
     base = tempfile.mkdtemp(prefix="ingest-")
     landing, target, ckpt = f"{base}/landing", f"{base}/bronze", f"{base}/ckpt"
