@@ -144,6 +144,7 @@ class Staged:
     rows: DataFrame
     clean_columns: tuple[str, ...]
     quarantine_columns: tuple[str, ...]
+    projection: tuple[Column, ...] = ()
 
     def clean(self) -> DataFrame:
         return self.rows.filter(F.col("failure_reasons") == "").select(*self.clean_columns)
@@ -170,7 +171,7 @@ def stage_customers(raw: DataFrame, run_ts: Column | None = None,
         ("Not_valid_segment_or_null", segment.isNull()),
         ("non_us_country", country.isNotNull() & (F.trim(country) != "United States")),
     ]
-    rows = raw.select(
+    projection = (
         cid.alias("customer_id"),
         col_or_null(raw, "customerid").alias("customerid"),
         col_or_null(raw, "cust_id").alias("cust_id"),
@@ -192,6 +193,7 @@ def stage_customers(raw: DataFrame, run_ts: Column | None = None,
         col_or_null(raw, "_ingest_timestamp", "timestamp").alias("bronze_ingest_ts"),
         _run_time(run_ts).alias("silver_load_ts"),
     )
+    rows = raw.select(*projection)
     clean = ("customer_id", "customer_email", "customer_name", "segment", "country", "city", "state",
              "postal_code", "region", "email_missing_flag", "_source_file_path", "bronze_ingest_ts",
              "silver_load_ts")
@@ -199,7 +201,7 @@ def stage_customers(raw: DataFrame, run_ts: Column | None = None,
                   "email_address", "customer_name", "full_name", "segment", "country", "city", "state",
                   "postal_code", "region", "email_missing_flag", "failure_reasons", "_ingest_timestamp",
                   "_source_file_path", "bronze_ingest_ts", "silver_load_ts AS silver_evaluated_at")
-    return Staged("customers", rows, clean, _exprs(quarantine))
+    return Staged("customers", rows, clean, _exprs(quarantine), projection)
 
 
 def stage_orders(raw: DataFrame, run_ts: Column | None = None) -> Staged:
@@ -220,7 +222,7 @@ def stage_orders(raw: DataFrame, run_ts: Column | None = None) -> Staged:
         ("null_vendor_id", is_blank(vendor)),
         ("invalid_vendor_id", vendor.isNotNull() & ~F.trim(vendor).rlike(VENDOR_ID_PATTERN)),
     ]
-    rows = raw.select(
+    projection = (
         col_or_null(raw, "order_id").alias("order_id"),
         col_or_null(raw, "customer_id").alias("customer_id"),
         vendor.alias("vendor_id"),
@@ -240,6 +242,7 @@ def stage_orders(raw: DataFrame, run_ts: Column | None = None) -> Staged:
         col_or_null(raw, "_ingest_timestamp", "timestamp").alias("bronze_ingest_ts"),
         _run_time(run_ts).alias("silver_load_ts"),
     )
+    rows = raw.select(*projection)
     clean = ("order_id", "customer_id", "vendor_id", "ship_mode", "order_status",
              *[f"{ORDER_TIME_PARSED[c]} AS {c}" for c in ORDER_TIME_COLUMNS],
              "auto_approved_flag", "carrier_delay_flag", "customer_delay_flag", "carrier_fulfillment_status",
@@ -249,7 +252,7 @@ def stage_orders(raw: DataFrame, run_ts: Column | None = None) -> Staged:
                   "customer_delay_flag", "carrier_fulfillment_status", "customer_delivery_status",
                   "failure_reasons", "_ingest_timestamp", "_source_file_path", "bronze_ingest_ts",
                   "silver_load_ts AS silver_evaluated_at")
-    return Staged("orders", rows, _exprs(clean), _exprs(quarantine))
+    return Staged("orders", rows, _exprs(clean), _exprs(quarantine), projection)
 
 
 def stage_transactions(raw: DataFrame, run_ts: Column | None = None) -> Staged:
@@ -271,7 +274,7 @@ def stage_transactions(raw: DataFrame, run_ts: Column | None = None) -> Staged:
         # Kept from the original rule set: it requires NULL and non-positive at once, so never fails.
         ("non_positive_quantity_or_null", quantity.isNull() & (quantity <= 0)),
     ]
-    rows = raw.select(
+    projection = (
         order_id.alias("order_id"),
         product_id.alias("product_id"),
         sales_raw.alias("sales"),
@@ -291,13 +294,14 @@ def stage_transactions(raw: DataFrame, run_ts: Column | None = None) -> Staged:
         col_or_null(raw, "_ingest_timestamp", "timestamp").alias("bronze_ingest_ts"),
         _run_time(run_ts).alias("silver_load_ts"),
     )
+    rows = raw.select(*projection)
     clean = ("order_id", "product_id", "sales_amount", "quantity", "discount", "profit", "profit_missing_flag",
              "payment_type", "payment_installments", "_source_file_path", "bronze_ingest_ts", "silver_load_ts")
     quarantine = ("order_id", "product_id", "sales", "sales_amount", "quantity", "discount", "profit",
                   "profit_missing_flag", "quantity_raw", "discount_raw", "profit_raw", "payment_type",
                   "payment_installments", "failure_reasons", "_ingest_timestamp", "_source_file_path",
                   "bronze_ingest_ts", "silver_load_ts AS silver_evaluated_at")
-    return Staged("transactions", rows, clean, _exprs(quarantine))
+    return Staged("transactions", rows, clean, _exprs(quarantine), projection)
 
 
 def stage_returns(raw: DataFrame, run_ts: Column | None = None) -> Staged:
@@ -315,7 +319,7 @@ def stage_returns(raw: DataFrame, run_ts: Column | None = None) -> Staged:
         ("invalid_return_status", status.isNotNull() & ~status.isin(list(VALID_RETURN_STATUSES))),
     ]
     second = [RETURN_ALIASES[k][0] for k in RETURN_ALIASES]
-    rows = raw.select(
+    projection = (
         order_id.alias("order_id"),
         reason.alias("return_reason"),
         amount.alias("refund_amount"),
@@ -329,12 +333,13 @@ def stage_returns(raw: DataFrame, run_ts: Column | None = None) -> Staged:
         col_or_null(raw, "_ingest_timestamp", "timestamp").alias("bronze_ingest_ts"),
         _run_time(run_ts).alias("silver_load_ts"),
     )
+    rows = raw.select(*projection)
     clean = ("order_id", "return_reason", "refund_amount", "return_date", "return_status", "_source_file_path",
              "bronze_ingest_ts", "silver_load_ts")
     quarantine = ("order_id", "return_reason", "refund_amount", "return_date", "return_status", *second,
                   *[f"{k}_raw" for k in RETURN_ALIASES], "failure_reasons", "_ingest_timestamp",
                   "_source_file_path", "bronze_ingest_ts", "silver_load_ts AS silver_evaluated_at")
-    return Staged("returns", rows, clean, _exprs(quarantine))
+    return Staged("returns", rows, clean, _exprs(quarantine), projection)
 
 
 LINEAGE = ("_ingest_timestamp", "_source_file_path")
@@ -345,7 +350,7 @@ def stage_products(raw: DataFrame, run_ts: Column | None = None) -> Staged:
     feed = [c for c in raw.columns if c.lower() != "_rescued_data" and c not in LINEAGE]
     pid, pname = col_or_null(raw, "product_id"), col_or_null(raw, "product_name")
     rules = [("null_product_id", is_blank(pid)), ("empty_product_name", is_blank(pname))]
-    rows = raw.select(
+    projection = (
         *[F.col(f"`{c}`") for c in feed],
         tag_failures(rules).alias("failure_reasons"),
         col_or_null(raw, "_ingest_timestamp", "timestamp").alias("_ingest_timestamp"),
@@ -353,18 +358,19 @@ def stage_products(raw: DataFrame, run_ts: Column | None = None) -> Staged:
         col_or_null(raw, "_ingest_timestamp", "timestamp").alias("bronze_ingest_ts"),
         _run_time(run_ts).alias("silver_load_ts"),
     )
+    rows = raw.select(*projection)
     quoted = [f"`{c}`" for c in feed]
     clean = (*quoted, "_ingest_timestamp", "_source_file_path", "bronze_ingest_ts", "silver_load_ts")
     quarantine = (*quoted, "failure_reasons", "_ingest_timestamp", "_source_file_path",
                   "silver_load_ts AS silver_evaluated_at")
-    return Staged("products", rows, _exprs(clean), _exprs(quarantine))
+    return Staged("products", rows, _exprs(clean), _exprs(quarantine), projection)
 
 
 def stage_vendors(raw: DataFrame, run_ts: Column | None = None) -> Staged:
     """Vendors: trimmed id and name must both be present."""
     vid, vname = col_or_null(raw, "vendor_id"), col_or_null(raw, "vendor_name")
     rules = [("null_vendor_id", is_blank(vid)), ("null_vendor_name", is_blank(vname))]
-    rows = raw.select(
+    projection = (
         vid.alias("vendor_id_raw"),
         vname.alias("vendor_name_raw"),
         F.trim(vid).alias("vendor_id"),
@@ -375,10 +381,11 @@ def stage_vendors(raw: DataFrame, run_ts: Column | None = None) -> Staged:
         col_or_null(raw, "_ingest_timestamp", "timestamp").alias("bronze_ingest_ts"),
         _run_time(run_ts).alias("silver_load_ts"),
     )
+    rows = raw.select(*projection)
     clean = ("vendor_id", "vendor_name", "_source_file_path", "bronze_ingest_ts", "silver_load_ts")
     quarantine = ("vendor_id_raw AS vendor_id", "vendor_name_raw AS vendor_name", "failure_reasons",
                   "_ingest_timestamp", "_source_file_path", "silver_load_ts AS silver_evaluated_at")
-    return Staged("vendors", rows, clean, _exprs(quarantine))
+    return Staged("vendors", rows, clean, _exprs(quarantine), projection)
 
 
 STAGERS = {
@@ -403,8 +410,29 @@ def _exprs(items: Sequence[str]) -> tuple:
     return tuple(out)
 
 
+_PROJECTIONS: dict[tuple, tuple] = {}
+
+
 def stage(entity: str, raw: DataFrame, run_ts: Column | None = None) -> Staged:
-    return STAGERS[entity](raw, run_ts)
+    """Harmonise and tag one entity's raw rows.
+
+    Column expressions refer to columns by name, so the projection built for
+    one frame fits any frame with the same schema; it is kept per entity,
+    schema and application and reused, which saves rebuilding several hundred
+    expressions for every query. A caller-supplied ``run_ts`` bypasses reuse.
+    """
+    if run_ts is not None:
+        return STAGERS[entity](raw, run_ts)
+    key = (entity, raw.schema.json(), raw.sparkSession.sparkContext.applicationId)
+    hit = _PROJECTIONS.get(key)
+    if hit is None:
+        staged = STAGERS[entity](raw, None)
+        if len(_PROJECTIONS) > 64:
+            _PROJECTIONS.clear()
+        _PROJECTIONS[key] = (staged.projection, staged.clean_columns, staged.quarantine_columns)
+        return staged
+    projection, clean, quarantine = hit
+    return Staged(entity, raw.select(*projection), clean, quarantine, projection)
 
 
 # ---------------------------------------------------------------- expectations and summaries

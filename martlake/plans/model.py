@@ -62,13 +62,14 @@ class RetailModel:
         if bronze is None and silver_tables is None:
             raise ValueError("give bronze feeds or silver tables")
         self.bronze = bronze
+        self._given_run_ts = run_ts
         self.run_ts = run_ts if run_ts is not None else F.current_timestamp()
         self._silver_tables = silver_tables
 
     # ------------------------------------------------------------------ silver
     @cached_property
     def staged(self) -> Mapping[str, Staged]:
-        return LazyMap(ENTITIES, lambda e: quality.stage(e, spread(self.bronze[e]), self.run_ts))
+        return LazyMap(ENTITIES, lambda e: quality.stage(e, spread(self.bronze[e]), self._given_run_ts))
 
     def silver(self, entity: str) -> DataFrame:
         if self._silver_tables is not None:
