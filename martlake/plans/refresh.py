@@ -33,6 +33,10 @@ GOLD_TABLE_FILES = {
 }
 
 
+# Large gold tables are partitioned by month, so month filters on the stored table prune files.
+GOLD_PARTITIONING = {"fact_sales": ("year_month",)}
+
+
 def silver_paths(root: str) -> dict[str, str]:
     paths = {}
     for e in ENTITIES:
@@ -84,7 +88,8 @@ def refresh_gold(spark: SparkSession, root: str | None = None) -> DataFrame:
     root = root or lake_root(spark)
     model = RetailModel(silver_tables=read_silver(spark, root))
     tables = model.gold_tables()
-    write_snapshots({f"{root}/{GOLD}/{GOLD_TABLE_FILES[name]}": df for name, df in tables.items()})
+    write_snapshots({f"{root}/{GOLD}/{GOLD_TABLE_FILES[name]}": df for name, df in tables.items()},
+                    partitioning={f"{root}/{GOLD}/{name}": cols for name, cols in GOLD_PARTITIONING.items()})
     counts = count_rows({name: spark.read.parquet(f"{root}/{GOLD}/{GOLD_TABLE_FILES[name]}") for name in tables})
     rows = [(name, counts[name]) for name in tables]
     return spark.createDataFrame(rows, "table_name string, row_count bigint")

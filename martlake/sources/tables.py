@@ -104,18 +104,21 @@ def write_snapshot(df: DataFrame, path: str, fmt: str = "parquet", partition_by:
     writer.save(path)
 
 
-def write_snapshots(tables: Mapping[str, DataFrame], fmt: str = "parquet", parallel: int = 4) -> None:
+def write_snapshots(tables: Mapping[str, DataFrame], fmt: str = "parquet", parallel: int = 4,
+                    partitioning: Mapping[str, Sequence[str]] | None = None) -> None:
     """Replace several independent tables (path → rows), submitting up to ``parallel`` write jobs at once.
 
     The jobs share the session's executors; small writes that leave most cores
-    idle then overlap instead of queueing one after another.
+    idle then overlap instead of queueing one after another. ``partitioning``
+    maps a path to the columns its table is partitioned by.
     """
+    parts = partitioning or {}
     if parallel <= 1 or len(tables) <= 1:
         for path, df in tables.items():
-            write_snapshot(df, path, fmt)
+            write_snapshot(df, path, fmt, parts.get(path, ()))
         return
     with ThreadPoolExecutor(max_workers=parallel) as pool:
-        futures = [pool.submit(write_snapshot, df, path, fmt) for path, df in tables.items()]
+        futures = [pool.submit(write_snapshot, df, path, fmt, parts.get(path, ())) for path, df in tables.items()]
         for f in futures:
             f.result()
 
