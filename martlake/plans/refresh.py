@@ -118,3 +118,13 @@ def triggered_refresh(spark: SparkSession, landing_root: str, root: str | None =
     rows += [("silver", n, counts[f"silver:{n}"]) for n in silver_names]
     silver_gold = spark.createDataFrame(rows, "layer string, table_name string, row_count bigint")
     return silver_gold.unionByName(gold.select(F.lit("gold").alias("layer"), "table_name", "row_count"))
+
+
+def read_gold(spark: SparkSession, root: str | None = None) -> dict[str, DataFrame]:
+    """The eleven stored gold tables by name, for dashboards and KPIs that read the lake instead of bronze.
+
+    Partition columns come back as ordinary columns (the sales fact's
+    ``year_month`` moves to the end); filters on them prune the stored files.
+    """
+    root = root or lake_root(spark)
+    return {name: spark.read.parquet(f"{root}/{GOLD}/{folder}") for name, folder in GOLD_TABLE_FILES.items()}
