@@ -188,3 +188,15 @@ def test_distributed_percent_rank_equals_window(spark, buckets):
             for r in df.select("region_name", "product_id", F.percent_rank().over(w).alias("p")).collect()}
     got = {(r.region_name, r.product_id): r._pct for r in kpis.low_sales_percent_rank(df, buckets=buckets).collect()}
     assert got == pytest.approx(want)
+
+
+def test_stored_gold_gives_the_same_measures(spark, small_dir):
+    from martlake.plans.refresh import read_gold
+
+    refreshed = {r.table_name: r.row_count for r in jobs.gold_refresh(spark, small_dir).collect()}
+    gold = read_gold(spark)
+    assert {k: v.count() for k, v in gold.items()} == refreshed
+    stored = dashboard.headline_kpis(dashboard.slice_mart(gold["fact_sales"])).collect()
+    assert stored == jobs.headline_kpis(spark, small_dir).collect()
+    assert gold["fact_sales"].filter("year_month = '2024-03'").count() == \
+        jobs.fact_sales(spark, small_dir).filter("year_month = '2024-03'").count()
