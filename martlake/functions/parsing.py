@@ -27,16 +27,16 @@ ORDER_TIMESTAMP_FORMATS: tuple[str, ...] = (
 # the shape first skips parse attempts that are bound to fail, which are the
 # expensive part of trying several layouts in turn.
 _Y = r"[+-]?[0-9]{4,}"
-_D12 = r"[0-9]{1,2}"
+_D1 = r"[0-9]+"  # a single pattern letter reads any number of digits
 _D2 = r"[0-9]{2}"
 LAYOUT_SHAPES: dict[str, str] = {
-    "M/d/yyyy H:mm": rf"^{_D12}/{_D12}/{_Y} {_D12}:{_D2}$",
+    "M/d/yyyy H:mm": rf"^{_D1}/{_D1}/{_Y} {_D1}:{_D2}$",
     "MM/dd/yyyy HH:mm": rf"^{_D2}/{_D2}/{_Y} {_D2}:{_D2}$",
-    "M/d/yyyy HH:mm": rf"^{_D12}/{_D12}/{_Y} {_D2}:{_D2}$",
-    "yyyy-MM-dd H:mm": rf"^{_Y}-{_D2}-{_D2} {_D12}:{_D2}$",
+    "M/d/yyyy HH:mm": rf"^{_D1}/{_D1}/{_Y} {_D2}:{_D2}$",
+    "yyyy-MM-dd H:mm": rf"^{_Y}-{_D2}-{_D2} {_D1}:{_D2}$",
     "yyyy-MM-dd HH:mm": rf"^{_Y}-{_D2}-{_D2} {_D2}:{_D2}$",
     "yyyy-MM-dd HH:mm:ss": rf"^{_Y}-{_D2}-{_D2} {_D2}:{_D2}:{_D2}$",
-    "yyyy-MM-dd H:mm:ss": rf"^{_Y}-{_D2}-{_D2} {_D12}:{_D2}:{_D2}$",
+    "yyyy-MM-dd H:mm:ss": rf"^{_Y}-{_D2}-{_D2} {_D1}:{_D2}:{_D2}$",
     "yyyy-MM-dd": rf"^{_Y}-{_D2}-{_D2}$",
     "MM-dd-yyyy": rf"^{_D2}-{_D2}-{_Y}$",
     "dd-MM-yyyy": rf"^{_D2}-{_D2}-{_Y}$",

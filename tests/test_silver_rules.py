@@ -168,3 +168,20 @@ def test_issue_fields_lookup(session):
         "entity_name string, issue_type string, rejected_record_count long")
     got = {r.issue_type: r.field_affected for r in quality.issue_fields(summary).collect()}
     assert got == {"non_positive_quantity_or_null": "quantity", "made_up_code": "(see Silver rule for this entity)"}
+
+
+def test_shape_checks_change_no_parse(session, odd_dir):
+    """Skipping layouts whose shape cannot match gives the same instants as trying every layout."""
+    from martlake.functions.parsing import ORDER_TIMESTAMP_FORMATS
+
+    orders = session.read.parquet(f"{odd_dir}/bronze_orders.parquet")
+    texts = orders.select(F.explode(F.array("order_purchase_date", "order_approved_at",
+                                            "order_delivered_carrier_date")).alias("x"))
+    edge = session.createDataFrame([(v,) for v in ["005/01/2024 10:00", "2024-05-01 007:05", "+12024-01-01 10:00",
+                                                   "1/2/2020 24:00", "02/30/2024 10:00", "2024-01-01 10:00:60"]],
+                                   "x string")
+    df = texts.unionByName(edge)
+    raw = F.concat(F.col("x"), F.lit(" +0000"))
+    unguarded = F.coalesce(*[F.try_to_timestamp(raw, F.lit(f + " xx")) for f in ORDER_TIMESTAMP_FORMATS])
+    diff = df.select(parse_utc_wallclock("x").alias("a"), unguarded.alias("b")).filter(~F.col("a").eqNullSafe(F.col("b")))
+    assert diff.count() == 0
