@@ -331,4 +331,13 @@ sales_slice AS (
 ),
 returns_slice AS (
   SELECT f.*, n.region_name FROM fact_return f JOIN region_names n ON f.region_key = n.region_key
+),
+slow_movers AS (
+  SELECT *, sales_pct_rank_low <= 0.20 AS slow_moving_flag FROM (
+    SELECT region_name, product_id, region_product_sales, region_product_qty, region_product_orders,
+      PERCENT_RANK() OVER (PARTITION BY region_name ORDER BY region_product_sales ASC NULLS FIRST,
+                                                             region_product_qty ASC NULLS FIRST) AS sales_pct_rank_low
+    FROM (SELECT region_name, product_id, SUM(total_sales) AS region_product_sales,
+            SUM(total_quantity) AS region_product_qty, CAST(SUM(order_count) AS BIGINT) AS region_product_orders
+          FROM product_region_monthly GROUP BY region_name, product_id))
 )

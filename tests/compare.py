@@ -25,6 +25,13 @@ def duck_frame(sql: str, data_dir: str) -> pd.DataFrame:
 def _norm_value(v):
     if v is None:
         return None
+    if hasattr(v, "asDict"):
+        return tuple(_norm_value(x) for x in v)
+    if isinstance(v, dict):
+        return tuple(_norm_value(x) for x in v.values())
+    if isinstance(v, (list, tuple)) or (hasattr(v, "tolist") and not isinstance(v, (str, bytes))
+                                        and getattr(v, "ndim", 0) == 1):
+        return tuple(_norm_value(x) for x in (v.tolist() if hasattr(v, "tolist") else v))
     if isinstance(v, float):
         if math.isnan(v):
             return None
