@@ -116,19 +116,6 @@ def least_estimate(similarity: float) -> int:
     return int(SIGNATURE * similarity - ESTIMATE_MARGIN * (SIGNATURE * similarity * (1 - similarity)) ** 0.5)
 
 
-def equal_marks(a: Column, b: Column) -> Column:
-    """In how many bytes two signatures agree."""
-
-    @F.pandas_udf("int")
-    def agreeing(a: pd.Series, b: pd.Series) -> pd.Series:
-        import numpy as np
-
-        left, right = (np.frombuffer(b"".join(x), np.uint8).reshape(-1, SIGNATURE) for x in (a, b))
-        return pd.Series((left == right).sum(1, dtype=np.int32))
-
-    return agreeing(a, b)
-
-
 def verified(pairs: DataFrame, docs: DataFrame, similarity: float) -> DataFrame:
     """The pairs (``a``, ``b``) of documents whose shingle sets have at least this Jaccard similarity."""
 
@@ -140,7 +127,7 @@ def verified(pairs: DataFrame, docs: DataFrame, similarity: float) -> DataFrame:
         for batch in batches:
             yield pd.Series([shingler.shingles(words_of(t)).astype(np.int64) for t in batch], dtype=object)
 
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    wanted = pairs.select(F.col("a").alias("doc_id")).distinct().union(pairs.select("b").distinct()).distinct()
     sets = stored(docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"])
                   .select("doc_id", shingles(F.coalesce("text", F.lit(""))).alias("set")))
     both = (pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("set").alias("x")), "a")
@@ -179,7 +166,7 @@ def connected(links: DataFrame) -> DataFrame:
 
 
 def neighbours_in_trees(entries: DataFrame) -> DataFrame:
-    """Pairs of documents next to each other in some tree, below the same prefix.
+    """Pairs of documents next to each other below the same prefix, and in how many ``trees`` they are.
 
     A prefix is sorted in parts, so that one shared by very many documents does
     not end up in one task; the first documents of its parts are then paired in turn.
@@ -191,7 +178,7 @@ def neighbours_in_trees(entries: DataFrame) -> DataFrame:
         "other", F.lag("doc_id").over(Window.partitionBy("key").orderBy("place", "doc_id")))
     pairs = inside.select("doc_id", "other").union(firsts.select("doc_id", "other")).filter("other is not null")
     return pairs.select(F.least("doc_id", "other").alias("a"), F.greatest("doc_id", "other").alias("b")).filter(
-        "a != b").distinct()
+        "a != b").groupBy("a", "b").agg(F.count("*").alias("trees"))
 
 
 def compare_blocks(least: int, nearest: bool):
@@ -273,15 +260,10 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, recall: float = 0.
     shared = entries.groupBy("key").count().filter("count > 1").select("key")
     entries = stored(entries.join(shared, "key", "left_semi"))
 
-    pairs = neighbours_in_trees(entries)
-    for side in ("a", "b"):
-        pairs = pairs.join(marks.select(F.col("doc_id").alias(side), F.col("marks").alias(f"{side}_marks")), side)
-    near = stored(pairs.select("a", "b", equal_marks(F.col("a_marks"), F.col("b_marks")).alias("equal"))
-                  .filter(F.col("equal") >= least))
-    # The most similar neighbour of each document is tried first; that settles nearly all classes.
-    best = (near.select(F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b"))))
-                        .alias("p"), "equal").groupBy("p.a").agg(F.max(F.struct("equal", "p.b")).alias("m"))
-            .select(F.least("a", "m.b").alias("x"), F.greatest("a", "m.b").alias("y")).distinct().toDF("a", "b"))
+    # The neighbour of most trees is compared first, which settles most classes.
+    near = stored(neighbours_in_trees(entries))
+    best = near.union(near.select("b", "a", "trees")).groupBy("a").agg(F.max(F.struct("trees", "b")).alias("m")).select(
+        F.least("a", "m.b").alias("x"), F.greatest("a", "m.b").alias("b")).distinct().withColumnRenamed("x", "a")
     links = stored(verified(stored(best), docs, similarity))
     roots = connected(links)
     for nearest in (True, False):  # first join what is large, then compare all that is left
