@@ -45,14 +45,20 @@ def sha256_key(*cols: str | Column) -> Column:
 def plain_decimal_text(c: str | Column) -> Column:
     """A number as plain decimal text: the digits of its shortest exact form, no exponent, no trailing zeros.
 
-    ``1.0E-7`` becomes ``0.0000001`` and ``1234.5`` stays ``1234.5``; the text
-    reads back to the same double. Magnitudes of 1e17 and above keep Spark's
-    own text form. NULL stays NULL.
+    ``1.0E-7`` becomes ``0.0000001``, ``2.5E20`` becomes 25 and nineteen zeros,
+    and ``1234.5`` stays ``1234.5``; the text reads back to the same number.
+    NULL, NaN and infinities keep their own text form.
     """
-    x = _col(c)
-    shortest = x.cast("string")
-    wide = shortest.try_cast("decimal(38,20)").cast("string")
-    trimmed = F.regexp_replace(F.regexp_replace(wide, r"0+$", ""), r"\.$", "")
-    return F.when(x.isNull(), F.lit(None).cast("string")) \
-        .when(F.isnan(x.cast("double")) | (F.abs(x.cast("double")) >= F.lit(1e17)), shortest) \
-        .otherwise(F.coalesce(trimmed, shortest))
+    shortest = _col(c).cast("string")
+
+    def part(group: int) -> Column:
+        return F.regexp_extract(shortest, r"^(-?)(\d+)(?:\.(\d+))?(?:E([+-]?\d+))?$", group)
+
+    digits = F.concat(part(2), part(3))
+    point = F.char_length(part(2)) + F.coalesce(part(4).try_cast("int"), F.lit(0))
+    whole = F.when(point > 0, F.rpad(F.substr(digits, F.lit(1), point), point, "0")).otherwise("0")
+    rest = F.when(point > 0, F.substr(digits, point + 1)).otherwise(F.concat(F.repeat(F.lit("0"), -point), digits))
+    rest = F.regexp_replace(rest, "0+$", "")
+    whole = F.regexp_replace(whole, r"^0+(?=\d)", "")
+    text = F.concat(part(1), whole, F.when(rest == "", "").otherwise(F.concat(F.lit("."), rest)))
+    return F.when(part(2) == "", shortest).otherwise(F.when(text == "-0", "0").otherwise(text))

@@ -83,8 +83,12 @@ def parse_date(c: str | Column, formats: Sequence[str] = RETURN_DATE_FORMATS) ->
 
 
 def read_double(c: str | Column) -> Column:
-    """Read text as a double, ignoring surrounding spaces; unreadable text is NULL."""
-    return _col(c).try_cast("double")
+    """Read text as a double, ignoring surrounding spaces; unreadable text is NULL.
+
+    Forms that only programming languages use, such as ``12d`` or ``0x1p3``, are unreadable.
+    """
+    text = _col(c)
+    return F.when(~text.rlike(r"(?i)^\s*[+-]?(?:0x.*|[\d.]+(?:e[+-]?\d+)?[df])\s*$"), text.try_cast("double"))
 
 
 def parse_money(c: str | Column) -> Column:

@@ -100,7 +100,7 @@ def normalize_epochs(df: DataFrame, col: str = "last_updated", keep: Sequence[st
     v = F.col(col).try_cast("bigint")
     unit = (F.when(v > F.lit(10**17), "ns").when(v > F.lit(10**14), "us")
             .when(v > F.lit(10**11), "ms").when(v > F.lit(10**8), "s"))
-    micros = (F.when(unit == "ns", F.floor(v / F.lit(1000)))
+    micros = (F.when(unit == "ns", F.call_function("div", v, F.lit(1000)))
               .when(unit == "us", v)
               .when(unit == "ms", v * F.lit(1000))
               .when(unit == "s", v * F.lit(1_000_000)))

@@ -271,7 +271,7 @@ def stage_transactions(raw: DataFrame, run_ts: Column | None = None) -> Staged:
         ("null_quantity", quantity.isNull()),
         ("null_payment_type", payment.isNull()),
         ("negative_sales", sales < 0),
-        # Kept from the original rule set: it requires NULL and non-positive at once, so never fails.
+        # This rule requires NULL and non-positive at once, so never fails.
         ("non_positive_quantity_or_null", quantity.isNull() & (quantity <= 0)),
     ]
     projection = (

@@ -8,12 +8,12 @@ Jobs that write tables write them under the lake root (see
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martlake.operators import dashboard, kpis, narrate, operations, profiling, quality, retrieval, risk, star
 from martlake.plans.model import RetailModel
-from martlake.plans.refresh import refresh_gold, refresh_silver
+from martlake.plans.refresh import GOLD, GOLD_PARTITIONING, GOLD_TABLE_FILES, SILVER, refresh_gold, refresh_silver, store_silver
 from martlake.session import materialize
 from martlake.sources.tables import (
     append_log,
@@ -32,6 +32,11 @@ def model_of(spark: SparkSession, data_dir: str) -> RetailModel:
     return RetailModel(read_bronze(spark, data_dir))
 
 
+def _now(spark: SparkSession) -> Column:
+    """The run's time, the same in all rows that a job returns and stores."""
+    return F.lit(spark.range(1).select(F.current_timestamp()).first()[0])
+
+
 # ------------------------------------------------------------------ refreshes
 
 def silver_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,25 +46,26 @@ def silver_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh silver, then build and write the eleven gold tables and report their row counts."""
-    refresh_silver(spark, read_bronze(spark, data_dir))
-    return refresh_gold(spark)
+    _, silver = store_silver(spark, read_bronze(spark, data_dir))
+    return refresh_gold(spark, silver=silver)
 
 
 # ------------------------------------------------------------------ silver
 
 def _silver(entity: str):
     def job(spark: SparkSession, data_dir: str) -> DataFrame:
-        return model_of(spark, data_dir).silver(entity)
+        return write_snapshot(model_of(spark, data_dir).silver(entity), table_path(spark, SILVER, entity))
     job.__name__ = f"silver_{entity}"
-    job.__doc__ = f"Clean silver {entity}: harmonised rows that pass every {entity} rule."
+    job.__doc__ = f"Clean silver {entity}: harmonised rows that pass every {entity} rule; replaces the stored table."
     return job
 
 
 def _quarantine(entity: str):
     def job(spark: SparkSession, data_dir: str) -> DataFrame:
-        return model_of(spark, data_dir).quarantine[entity]
+        return write_snapshot(model_of(spark, data_dir).quarantine[entity],
+                              table_path(spark, SILVER, f"quarantine_{entity}"))
     job.__name__ = f"quarantine_{entity}"
-    job.__doc__ = f"Quarantined {entity}: rows failing any {entity} rule, with their failure codes."
+    job.__doc__ = f"Quarantined {entity}: rows failing any {entity} rule, with their failure codes; replaces the stored table."
     return job
 
 
@@ -85,7 +91,8 @@ def expectation_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted and rejected counts per entity of one silver evaluation."""
     m = model_of(spark, data_dir)
-    return quality.quality_run_summary(m.clean, m.quarantine, m.run_ts)
+    summary = quality.quality_run_summary(m.clean, m.quarantine, m.run_ts)
+    return write_snapshot(summary, table_path(spark, SILVER, "quality_run_summary"))
 
 
 def issue_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,41 +105,46 @@ def issue_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.issue_fields(quality.issue_summary(model_of(spark, data_dir).quarantine))
 
 
-# ------------------------------------------------------------------ gold
+# ------------------------------------------------------------------ gold (each job replaces its stored table)
+
+def _gold(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return write_snapshot(getattr(model_of(spark, data_dir), name), table_path(spark, GOLD, GOLD_TABLE_FILES[name]),
+                          partition_by=GOLD_PARTITIONING.get(name, ()))
+
 
 def dim_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """Region dimension."""
-    return model_of(spark, data_dir).dim_region
+    return _gold(spark, data_dir, "dim_region")
 
 
 def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Date dimension over observed order and return dates."""
-    return model_of(spark, data_dir).dim_date
+    return _gold(spark, data_dir, "dim_date")
 
 
 def dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customer dimension."""
-    return model_of(spark, data_dir).dim_customer
+    return _gold(spark, data_dir, "dim_customer")
 
 
 def dim_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """Product dimension."""
-    return model_of(spark, data_dir).dim_product
+    return _gold(spark, data_dir, "dim_product")
 
 
 def dim_vendor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vendor dimension."""
-    return model_of(spark, data_dir).dim_vendor
+    return _gold(spark, data_dir, "dim_vendor")
 
 
 def fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales fact."""
-    return model_of(spark, data_dir).fact_sales
+    return _gold(spark, data_dir, "fact_sales")
 
 
 def fact_return(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return fact."""
-    return model_of(spark, data_dir).fact_return
+    return _gold(spark, data_dir, "fact_return")
 
 
 def fact_orphan_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,22 +156,22 @@ def fact_orphan_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_revenue_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly revenue mart per customer region."""
-    return model_of(spark, data_dir).monthly_revenue_by_region
+    return _gold(spark, data_dir, "monthly_revenue_by_region")
 
 
 def customer_return_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Returns and refunds per customer and region."""
-    return model_of(spark, data_dir).customer_return_summary
+    return _gold(spark, data_dir, "customer_return_summary")
 
 
 def vendor_return_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vendor gross sales, refunds and refund ratio."""
-    return model_of(spark, data_dir).vendor_return_rate
+    return _gold(spark, data_dir, "vendor_return_rate")
 
 
 def product_region_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly revenue mart per product and customer region."""
-    return model_of(spark, data_dir).product_region_monthly
+    return _gold(spark, data_dir, "product_region_monthly")
 
 
 # ------------------------------------------------------------------ return risk
@@ -379,25 +391,22 @@ def dq_audit_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit rows with a model-written impact note; replaces the dq_audit_report table."""
     issues = quality.issue_fields(quality.issue_summary(model_of(spark, data_dir).quarantine))
     report = narrate.dq_audit_report(issues)
-    path = table_path(spark, "reports", "dq_audit_report")
-    write_snapshot(report, path)
-    return spark.read.parquet(path)
+    return write_snapshot(report, table_path(spark, "reports", "dq_audit_report"))
 
 
 def return_fraud_briefs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flagged customers with a model-written brief; replaces the flagged_return_customers table."""
     flagged = risk.flag_customers(_scored(model_of(spark, data_dir)))
     briefs = narrate.investigation_briefs(flagged)
-    path = table_path(spark, "reports", "flagged_return_customers")
-    write_snapshot(briefs, path)
-    return spark.read.parquet(path).orderBy(F.col("anomaly_score").desc(), F.col("customer_id").asc())
+    stored = write_snapshot(briefs, table_path(spark, "reports", "flagged_return_customers"))
+    return stored.orderBy(F.col("anomaly_score").desc(), F.col("customer_id").asc())
 
 
 def product_qa_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answers to user questions from retrieved gold documents; appends to rag_query_history."""
     qv, hits = _hits(spark, data_dir)
     contexts = retrieval.assemble_context(qv, hits)
-    answers = narrate.answer_questions(contexts)
+    answers = narrate.answer_questions(contexts, run_ts=_now(spark))
     append_log(answers, table_path(spark, "reports", "rag_query_history"))
     return answers
 
@@ -405,7 +414,7 @@ def product_qa_answers(spark: SparkSession, data_dir: str) -> DataFrame:
 def executive_insights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Executive summaries beside their KPI payloads; appends to ai_business_insights."""
     payloads = kpis.kpi_payloads(*_stored_marts(model_of(spark, data_dir)))
-    insights = narrate.executive_insights(payloads)
+    insights = narrate.executive_insights(payloads, run_ts=_now(spark))
     append_log(insights, table_path(spark, "reports", "ai_business_insights"))
     return insights
 

@@ -17,23 +17,6 @@ from martlake.operators import marts, quality, star
 from martlake.operators.quality import ENTITIES, Staged
 
 
-def spread(df: DataFrame, bytes_per_partition: int = 256 << 10) -> DataFrame:
-    """Spread a feed over more tasks when its scan yields fewer partitions than its size warrants.
-
-    A small feed stored as one Parquet row group scans as one task, which would
-    then parse every row alone. The target is one partition per
-    ``bytes_per_partition`` of estimated input, capped at the session's cores;
-    a tiny feed stays in one partition and a feed that already scans as enough
-    splits (the normal case at scale) is left as it is.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    target = max(1, min(cores, -(-size // bytes_per_partition)))
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
-
-
 class LazyMap(Mapping):
     """A mapping whose values are built on first access, one key at a time."""
 
@@ -69,7 +52,7 @@ class RetailModel:
     # ------------------------------------------------------------------ silver
     @cached_property
     def staged(self) -> Mapping[str, Staged]:
-        return LazyMap(ENTITIES, lambda e: quality.stage(e, spread(self.bronze[e]), self._given_run_ts))
+        return LazyMap(ENTITIES, lambda e: quality.stage(e, self.bronze[e], self._given_run_ts))
 
     def silver(self, entity: str) -> DataFrame:
         if self._silver_tables is not None:

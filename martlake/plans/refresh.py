@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from martlake.operators import quality
 from martlake.operators.quality import ENTITIES
 from martlake.plans.model import RetailModel
-from martlake.sources.tables import count_rows, lake_root, write_snapshots
+from martlake.sources.tables import count_rows, lake_root, read_snapshot, write_snapshots
 
 SILVER = "silver"
 GOLD = "gold"
@@ -49,13 +49,19 @@ def silver_paths(root: str) -> dict[str, str]:
 
 def read_silver(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     p = silver_paths(root)
-    return {e: spark.read.parquet(p[e]) for e in ENTITIES}
+    return {e: read_snapshot(spark, p[e]) for e in ENTITIES}
 
 
 def refresh_silver(spark: SparkSession, bronze: dict[str, DataFrame], root: str | None = None) -> DataFrame:
+    """Write silver and return one row per entity: entity, input_rows, accepted_count, rejected_count."""
+    return store_silver(spark, bronze, root)[0]
+
+
+def store_silver(spark: SparkSession, bronze: dict[str, DataFrame],
+                 root: str | None = None) -> tuple[DataFrame, dict[str, DataFrame]]:
     """Write six clean and six quarantine tables, the run summary and expectation counts.
 
-    Returns one row per entity: entity, input_rows, accepted_count, rejected_count.
+    Returns the counts per entity and the tables that this run stored, by name.
     """
     root = root or lake_root(spark)
     paths = silver_paths(root)
@@ -65,10 +71,10 @@ def refresh_silver(spark: SparkSession, bronze: dict[str, DataFrame], root: str
     for e in ENTITIES:
         layer[paths[e]] = model.staged[e].clean()
         layer[paths[f"quarantine_{e}"]] = model.staged[e].quarantine()
-    write_snapshots(layer)
-    written_clean = {e: spark.read.parquet(paths[e]) for e in ENTITIES}
-    written_quarantine = {e: spark.read.parquet(paths[f"quarantine_{e}"]) for e in ENTITIES}
-    write_snapshots({
+    stored = write_snapshots(layer)
+    written_clean = {e: stored[paths[e]] for e in ENTITIES}
+    written_quarantine = {e: stored[paths[f"quarantine_{e}"]] for e in ENTITIES}
+    stored |= write_snapshots({
         paths["quality_run_summary"]: quality.quality_run_summary(written_clean, written_quarantine, run_ts),
         paths["expectation_metrics"]: quality.expectation_metrics(written_clean),
     })
@@ -76,22 +82,29 @@ def refresh_silver(spark: SparkSession, bronze: dict[str, DataFrame], root: str
                          **{f"clean:{e}": written_clean[e] for e in ENTITIES},
                          **{f"quarantine:{e}": written_quarantine[e] for e in ENTITIES}})
     rows = [(e, counts[f"bronze:{e}"], counts[f"clean:{e}"], counts[f"quarantine:{e}"]) for e in ENTITIES]
-    return spark.createDataFrame(rows, "entity string, input_rows bigint, accepted_count bigint, "
-                                       "rejected_count bigint")
+    report = spark.createDataFrame(rows, "entity string, input_rows bigint, accepted_count bigint, "
+                                         "rejected_count bigint")
+    return report, {name: stored[path] for name, path in paths.items()}
 
 
-def refresh_gold(spark: SparkSession, root: str | None = None) -> DataFrame:
-    """Build the eleven gold tables from the stored silver tables and write them.
+def refresh_gold(spark: SparkSession, root: str | None = None, silver: dict[str, DataFrame] | None = None) -> DataFrame:
+    """Build the eleven gold tables from ``silver``, by default the stored tables, and write them.
 
-    Returns one row per written table: table_name, row_count.
+    Dimensions and facts are written first and the marts built from the stored
+    facts, so each fact join runs once. Returns one row per written table:
+    table_name, row_count.
     """
     root = root or lake_root(spark)
-    model = RetailModel(silver_tables=read_silver(spark, root))
-    tables = model.gold_tables()
-    write_snapshots({f"{root}/{GOLD}/{GOLD_TABLE_FILES[name]}": df for name, df in tables.items()},
-                    partitioning={f"{root}/{GOLD}/{name}": cols for name, cols in GOLD_PARTITIONING.items()})
-    counts = count_rows({name: spark.read.parquet(f"{root}/{GOLD}/{GOLD_TABLE_FILES[name]}") for name in tables})
-    rows = [(name, counts[name]) for name in tables]
+    model = RetailModel(silver_tables=silver or read_silver(spark, root))
+    path_of = {name: f"{root}/{GOLD}/{folder}" for name, folder in GOLD_TABLE_FILES.items()}
+    base = [name for name in path_of if name.startswith(("dim_", "fact_"))]
+    stored = write_snapshots({path_of[name]: getattr(model, name) for name in base},
+                             partitioning={path_of[name]: cols for name, cols in GOLD_PARTITIONING.items()})
+    for name in base:
+        setattr(model, name, stored[path_of[name]])
+    stored |= write_snapshots({path: getattr(model, name) for name, path in path_of.items() if name not in base})
+    counts = count_rows({name: stored[path] for name, path in path_of.items()})
+    rows = [(name, counts[name]) for name in path_of]
     return spark.createDataFrame(rows, "table_name string, row_count bigint")
 
 
@@ -108,12 +121,11 @@ def triggered_refresh(spark: SparkSession, landing_root: str, root: str | None =
     bronze_root = f"{root}/bronze"
     land_entities(spark, landing_root, bronze_root, f"{root}/_checkpoints/landing")
     bronze = {f.entity: read_bronze_table(spark, f"{bronze_root}/{f.entity}") for f in RETAIL_FEEDS}
-    refresh_silver(spark, bronze, root)
-    gold = refresh_gold(spark, root)
-    paths = silver_paths(root)
+    _, silver = store_silver(spark, bronze, root)
+    gold = refresh_gold(spark, root, silver)
     silver_names = [*ENTITIES, *[f"quarantine_{e}" for e in ENTITIES], "quality_run_summary"]
     counts = count_rows({**{f"bronze:{f.entity}": bronze[f.entity] for f in RETAIL_FEEDS},
-                         **{f"silver:{n}": spark.read.parquet(paths[n]) for n in silver_names}})
+                         **{f"silver:{n}": silver[n] for n in silver_names}})
     rows = [("bronze", f.entity, counts[f"bronze:{f.entity}"]) for f in RETAIL_FEEDS]
     rows += [("silver", n, counts[f"silver:{n}"]) for n in silver_names]
     silver_gold = spark.createDataFrame(rows, "layer string, table_name string, row_count bigint")
@@ -127,4 +139,4 @@ def read_gold(spark: SparkSession, root: str | None = None) -> dict[str, DataFra
     ``year_month`` moves to the end); filters on them prune the stored files.
     """
     root = root or lake_root(spark)
-    return {name: spark.read.parquet(f"{root}/{GOLD}/{folder}") for name, folder in GOLD_TABLE_FILES.items()}
+    return {name: read_snapshot(spark, f"{root}/{GOLD}/{folder}") for name, folder in GOLD_TABLE_FILES.items()}

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 import uuid
 from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -72,10 +73,10 @@ def table_exists(spark: SparkSession, path: str) -> bool:
 
 
 def scan_table(spark: SparkSession, candidates: Sequence[str], fmt: str = "parquet") -> DataFrame:
-    """Read the first candidate table path that exists; raise if none does."""
+    """Read the first candidate table path that exists, as a snapshot or a plain table; raise if none does."""
     for path in candidates:
         if _exists(spark, path):
-            return spark.read.format(fmt).load(path)
+            return spark.read.format(fmt).load(current_version(spark, path) or path)
     raise FileNotFoundError(f"none of the tables exists: {list(candidates)}")
 
 
@@ -96,31 +97,58 @@ def table_path(spark: SparkSession, layer: str, name: str) -> str:
     return f"{lake_root(spark)}/{layer}/{name}"
 
 
-def write_snapshot(df: DataFrame, path: str, fmt: str = "parquet", partition_by: Sequence[str] = ()) -> None:
-    """Replace a table's rows and schema; an empty input gives an empty table."""
-    writer = df.write.mode("overwrite").format(fmt)
+VERSION = "version-"
+
+
+def write_snapshot(df: DataFrame, path: str, fmt: str = "parquet", partition_by: Sequence[str] = ()) -> DataFrame:
+    """Replace a table's rows and schema, and return the stored rows; an empty input gives an empty table.
+
+    Each write makes a version in a new folder below ``path``. Readers take the
+    latest complete one, so a table changes in one step, and writers at work
+    at the same time do not disturb each other or those who still read an
+    older version. Older versions stay until the lake's owner removes them.
+    Rows of a partitioned table are first brought together by partition, so
+    each has few files, while a large one is still split.
+    """
+    version = f"{path}/{VERSION}{time.time_ns():020d}-{uuid.uuid4().hex}"
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.save(path)
+        df.hint("rebalance", *partition_by).write.format(fmt).partitionBy(*partition_by).save(version)
+    else:
+        df.write.format(fmt).save(version)
+    return df.sparkSession.read.schema(df.schema).format(fmt).load(version).select(*df.columns)
+
+
+def current_version(spark: SparkSession, path: str) -> str | None:
+    """The folder of a table's latest complete version, or None if it has none."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = [s.getPath().getName() for s in fs.listStatus(folder)] if fs.exists(folder) else []
+    versions = sorted((n for n in names if n.startswith(VERSION)), reverse=True)
+    return next((f"{path}/{n}" for n in versions if _exists(spark, f"{path}/{n}/_SUCCESS")), None)
+
+
+def read_snapshot(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    """The rows of a table that ``write_snapshot`` wrote."""
+    version = current_version(spark, path)
+    if version is None:
+        raise FileNotFoundError(f"no complete version of the table {path}")
+    return spark.read.format(fmt).load(version)
 
 
 def write_snapshots(tables: Mapping[str, DataFrame], fmt: str = "parquet", parallel: int = 4,
-                    partitioning: Mapping[str, Sequence[str]] | None = None) -> None:
+                    partitioning: Mapping[str, Sequence[str]] | None = None) -> dict[str, DataFrame]:
     """Replace several independent tables (path → rows), submitting up to ``parallel`` write jobs at once.
 
     The jobs share the session's executors; small writes that leave most cores
     idle then overlap instead of queueing one after another. ``partitioning``
-    maps a path to the columns its table is partitioned by.
+    maps a path to the columns its table is partitioned by. Returns the stored rows by path.
     """
     parts = partitioning or {}
     if parallel <= 1 or len(tables) <= 1:
-        for path, df in tables.items():
-            write_snapshot(df, path, fmt, parts.get(path, ()))
-        return
+        return {path: write_snapshot(df, path, fmt, parts.get(path, ())) for path, df in tables.items()}
     with ThreadPoolExecutor(max_workers=parallel) as pool:
-        futures = [pool.submit(write_snapshot, df, path, fmt, parts.get(path, ())) for path, df in tables.items()]
-        for f in futures:
-            f.result()
+        futures = {path: pool.submit(write_snapshot, df, path, fmt, parts.get(path, ())) for path, df in tables.items()}
+        return {path: f.result() for path, f in futures.items()}
 
 
 def count_rows(frames: Mapping[str, DataFrame]) -> dict[str, int]:

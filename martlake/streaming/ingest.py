@@ -125,7 +125,7 @@ def landed_files(spark: SparkSession, root: str, bronze_root: str,
                 continue
             raise
         path = F.col(SOURCE_PATH)
-        rel = F.substring(path, F.locate(base, path) + F.lit(len(base)), F.lit(1 << 20))
+        rel = F.substr(path, F.locate(base, path) + F.lit(len(base)))
         parts.append(bronze.groupBy(rel.alias("source_file"))
                      .agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
                      .select(F.lit(f.entity).alias("entity"), "source_file", "rows"))
