@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import base64
+import hashlib
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -66,8 +67,14 @@ class ByteBpe:
     """
 
     def __init__(self, spark: SparkSession, ranks_path: str, pattern: str = SPLIT_PATTERN):
+        from tokenizers import Tokenizer
+
         ship_code_with_tasks(__name__, tokens.__name__)
-        self.model = spark.sparkContext.broadcast(build_tokenizer(read_ranks(ranks_path), pattern))
+        model = build_tokenizer(read_ranks(ranks_path), pattern)
+        value = {c: b for b, c in enumerate(byte_characters())}
+        by_id = sorted((i, bytes(value[c] for c in token)) for token, i in Tokenizer.from_str(model).get_vocab().items())
+        self.model = spark.sparkContext.broadcast(model)
+        self.token_bytes = spark.sparkContext.broadcast(dict(by_id))
 
     def encode(self, text: Column) -> Column:
         """Ids of a whole text as little-endian unsigned 32-bit integers; null and empty texts have none."""
@@ -75,32 +82,12 @@ class ByteBpe:
 
         @F.pandas_udf("binary")
         def encoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-            from tokenizers import Tokenizer
-
-            os.environ["TOKENIZERS_PARALLELISM"] = "false"
-            tokenizer = Tokenizer.from_str(model.value)
-            words, first = tokens.PieceCache(tokenizer, " "), tokens.PieceCache(tokenizer)
+            encode = encoder(model.value)
             for batch in batches:
-                yield pd.Series(tokens.ids_split_at_spaces(batch.tolist(), words, first), dtype=object)
+                yield pd.Series(encode(batch.tolist()), dtype=object)
 
         return encoded(F.coalesce(text, F.lit("")))
 
-    def _token_bytes(self):
-        """A function from nothing to the list of each id's bytes, to be called on an executor."""
-        model = self.model
-
-        def table() -> list[bytes]:
-            from tokenizers import Tokenizer
-
-            value = {c: b for b, c in enumerate(byte_characters())}
-            vocabulary = Tokenizer.from_str(model.value).get_vocab()
-            out = [b""] * (max(vocabulary.values()) + 1)
-            for token, i in vocabulary.items():
-                out[i] = bytes(value[c] for c in token)
-            return out
-
-        return table
-
     def decode(self, ids: Column) -> Column:
         """The bytes that ids stand for.
 
@@ -108,16 +95,12 @@ class ByteBpe:
         before anyone reads them as text; ``decode(ids).cast("string")`` is
         the text of a whole document.
         """
-        table = self._token_bytes()
+        token_bytes = self.token_bytes
 
         @F.pandas_udf("binary")
         def decoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-            import numpy as np
-
-            token = table()
             for batch in batches:
-                yield pd.Series([b"".join(map(token.__getitem__, np.frombuffer(x or b"", "<u4").tolist()))
-                                 for x in batch], dtype=object)
+                yield pd.Series([b"".join(parts_of(x, token_bytes.value)) for x in batch], dtype=object)
 
         return decoded(ids)
 
@@ -126,17 +109,16 @@ class ByteBpe:
 
         Tokens that continue a split character carry that character's index.
         """
-        table = self._token_bytes()
+        token_bytes = self.token_bytes
 
         @F.pandas_udf("array<int>")
         def starts(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
             import numpy as np
 
-            token = table()
             for batch in batches:
                 out = []
                 for x in batch:
-                    parts = [token[i] for i in np.frombuffer(x or b"", "<u4").tolist()]
+                    parts = list(parts_of(x, token_bytes.value))
                     begins = (np.frombuffer(b"".join(parts), np.uint8) & 0xC0) != 0x80  # not a continuation byte
                     at = np.cumsum([0, *map(len, parts)])[:-1]
                     out.append((np.cumsum(begins)[at] - 1).astype(np.int32) if parts else np.empty(0, np.int32))
@@ -144,6 +126,42 @@ class ByteBpe:
 
         return starts(ids)
 
+    def digests(self, text: Column) -> Column:
+        """A struct of the number of tokens and the digests of the ids and of the bytes they decode to.
+
+        Encodes and decodes a few texts at a time, so ids and decoded texts of
+        a whole Arrow batch are never held together.
+        """
+        model, token_bytes = self.model, self.token_bytes
+
+        @F.pandas_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
+        def digested(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+            encode = encoder(model.value)
+            for batch in batches:
+                rows = []
+                for texts in tokens.groups(batch.tolist()):
+                    for ids in encode(texts):
+                        back = hashlib.sha256(b"".join(parts_of(ids, token_bytes.value)))
+                        rows.append((len(ids) // 4, hashlib.sha256(ids).hexdigest(), back.hexdigest()))
+                yield pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256"])
+
+        return digested(F.coalesce(text, F.lit("")))
+
+
+def encoder(model: str) -> Callable[[list[str]], list[bytes]]:
+    """A function from texts to their ids, for use on an executor."""
+    from tokenizers import Tokenizer
+
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    tokenizer = Tokenizer.from_str(model)
+    words, first = tokens.PieceCache(tokenizer, " "), tokens.PieceCache(tokenizer)
+    return lambda texts: tokens.ids_split_at_spaces(texts, words, first)
+
+
+def parts_of(ids: bytes | None, token_bytes: dict[int, bytes]) -> Iterator[bytes]:
+    """The bytes of each token."""
+    return map(token_bytes.__getitem__, memoryview(ids or b"").cast("I"))
+
 
 def encode_texts(df: DataFrame, ranks_path: str, text: str = "text", into: str = "ids") -> DataFrame:
     """``df`` with the token ids of ``text`` in column ``into`` (replaced if there is one)."""
@@ -157,6 +175,4 @@ def token_digests(docs: DataFrame, ranks_path: str) -> DataFrame:
     give repeated results.
     """
     bpe = ByteBpe(docs.sparkSession, ranks_path)
-    ids = docs.select("doc_id", bpe.encode(F.col("text")).alias("ids"))
-    return ids.select("doc_id", F.expr("length(ids) div 4").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
-                      F.sha2(bpe.decode(F.col("ids")), 256).alias("decoded_sha256"))
+    return docs.select("doc_id", bpe.digests(F.col("text")).alias("found")).select("doc_id", "found.*")

@@ -5,7 +5,8 @@ from __future__ import annotations
 import re
 
 PIECES_KEPT = 400_000  # distinct pieces remembered per worker; a full cache starts anew
-FEW_PIECES = 2_000_000  # characters of text looked up together
+PIECES_AT_ONCE = 8192  # new pieces encoded together
+GROUP_CHARACTERS = 1_000_000  # characters of text looked up together
 
 _DOUBLE_SPACE = re.compile(r"\s\s")
 
@@ -24,9 +25,11 @@ class PieceCache(dict):
         if len(self) + len(new) > PIECES_KEPT:
             self.clear()
             new = list(pieces)
-        texts = [self.prefix + p for p in new] if self.prefix else new
-        for piece, found in zip(new, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False), strict=True):
-            self[piece] = np.asarray(found.ids, "<u4").tobytes()
+        for start in range(0, len(new), PIECES_AT_ONCE):
+            some = new[start:start + PIECES_AT_ONCE]
+            texts = [self.prefix + p for p in some] if self.prefix else some
+            for piece, found in zip(some, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False), strict=True):
+                self[piece] = np.asarray(found.ids, "<u4").tobytes()
 
 
 def whole(tokenizer, text: str) -> bytes:
@@ -37,11 +40,11 @@ def whole(tokenizer, text: str) -> bytes:
 
 
 def groups(texts: list[str]):
-    """Consecutive texts, together about FEW_PIECES characters."""
+    """Consecutive texts, together about GROUP_CHARACTERS characters."""
     start = size = 0
     for i, text in enumerate(texts):
         size += len(text)
-        if size >= FEW_PIECES:
+        if size >= GROUP_CHARACTERS:
             yield texts[start:i + 1]
             start, size = i + 1, 0
     if start < len(texts):
@@ -66,14 +69,20 @@ def ids_split_at_spaces(texts: list[str], words: PieceCache, first: PieceCache)
     return out
 
 
-_SEPARATORS = re.compile("[\x1c-\x1f]")  # white space for str.split, but not for the tokenizer
+# Where splitting and lower-casing by Python could differ from the tokenizer's: other separators, combining marks,
+# the capital sigma, whose small form depends on its place, and special tokens, which are told apart by case.
+_ODD = re.compile("[\x1c-\x1f\u0300-\u036f\u03a3]")
+_MARK_AFTER_WORD = re.compile(r"(?<=[^\W_])([.,])(?=\s|\Z)")
 
 
 def ids_split_at_white_space(texts: list[str], words: PieceCache) -> list[bytes]:
-    """Ids under a tokenizer that drops white space, so that words are encoded independently."""
+    """Ids under a tokenizer that lower-cases, drops white space and parts letters from punctuation.
+
+    Words and the marks after them are then encoded independently, whatever their case.
+    """
     out: list[bytes] = []
     for group in groups(texts):
-        parts = [None if _SEPARATORS.search(t) else t.split() for t in group]
+        parts = [None if "<|" in t or _ODD.search(t) else _MARK_AFTER_WORD.sub(r" \1", t.lower()).split() for t in group]
         words.learn({w for p in parts if p for w in p})
         out += [whole(words.tokenizer, t) if p is None else b"".join(map(words.__getitem__, p))
                 for t, p in zip(group, parts, strict=True)]
