@@ -4,8 +4,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
-import os
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,13 +17,6 @@ from martlake.session import ship_code_with_tasks
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
-def byte_characters() -> list[str]:
-    """The printable character that stands for each byte value: itself where it is visible, else one from U+0100 on."""
-    visible = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    hidden = iter(range(0x100, 0x200))
-    return [chr(b) if b in visible else chr(next(hidden)) for b in range(256)]
-
-
 def read_ranks(path: str) -> dict[bytes, int]:
     """A rank file: one token per line, its bytes in base64 and its rank."""
     with open(path, "rb") as lines:
@@ -46,7 +38,7 @@ def build_tokenizer(ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN) -> st
     """The tokenizer of a rank file, as the tokenizers library's JSON."""
     from tokenizers import Regex, Tokenizer, models, pre_tokenizers
 
-    shown = byte_characters()
+    shown = tokens.byte_characters()
 
     def text(token: bytes) -> str:
         return "".join(shown[b] for b in token)
@@ -71,9 +63,9 @@ class ByteBpe:
 
         ship_code_with_tasks(__name__, tokens.__name__)
         model = build_tokenizer(read_ranks(ranks_path), pattern)
-        value = {c: b for b, c in enumerate(byte_characters())}
+        value = {c: b for b, c in enumerate(tokens.byte_characters())}
         by_id = sorted((i, bytes(value[c] for c in token)) for token, i in Tokenizer.from_str(model).get_vocab().items())
-        self.model = spark.sparkContext.broadcast(model)
+        self.model = spark.sparkContext.broadcast({"json": model})
         self.token_bytes = spark.sparkContext.broadcast(dict(by_id))
 
     def encode(self, text: Column) -> Column:
@@ -82,9 +74,9 @@ class ByteBpe:
 
         @F.pandas_udf("binary")
         def encoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-            encode = encoder(model.value)
+            encode = tokens.shared_encoder(model.value, tokens.splitter_at_spaces)
             for batch in batches:
-                yield pd.Series(encode(batch.tolist()), dtype=object)
+                yield pd.Series([encode(text) for text in batch], dtype=object)
 
         return encoded(F.coalesce(text, F.lit("")))
 
@@ -129,35 +121,24 @@ class ByteBpe:
     def digests(self, text: Column) -> Column:
         """A struct of the number of tokens and the digests of the ids and of the bytes they decode to.
 
-        Encodes and decodes a few texts at a time, so ids and decoded texts of
-        a whole Arrow batch are never held together.
+        Encodes and decodes one text after the other, so the ids and decoded
+        texts of a whole Arrow batch are never held together.
         """
         model, token_bytes = self.model, self.token_bytes
 
         @F.pandas_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
         def digested(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-            encode = encoder(model.value)
+            encode = tokens.shared_encoder(model.value, tokens.splitter_at_spaces)
             for batch in batches:
                 rows = []
-                for texts in tokens.groups(batch.tolist()):
-                    for ids in encode(texts):
-                        back = hashlib.sha256(b"".join(parts_of(ids, token_bytes.value)))
-                        rows.append((len(ids) // 4, hashlib.sha256(ids).hexdigest(), back.hexdigest()))
+                for ids in map(encode, batch):
+                    back = hashlib.sha256(b"".join(parts_of(ids, token_bytes.value)))
+                    rows.append((len(ids) // 4, hashlib.sha256(ids).hexdigest(), back.hexdigest()))
                 yield pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256"])
 
         return digested(F.coalesce(text, F.lit("")))
 
 
-def encoder(model: str) -> Callable[[list[str]], list[bytes]]:
-    """A function from texts to their ids, for use on an executor."""
-    from tokenizers import Tokenizer
-
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    tokenizer = Tokenizer.from_str(model)
-    words, first = tokens.PieceCache(tokenizer, " "), tokens.PieceCache(tokenizer)
-    return lambda texts: tokens.ids_split_at_spaces(texts, words, first)
-
-
 def parts_of(ids: bytes | None, token_bytes: dict[int, bytes]) -> Iterator[bytes]:
     """The bytes of each token."""
     return map(token_bytes.__getitem__, memoryview(ids or b"").cast("I"))

@@ -5,7 +5,6 @@ Each task packs the documents of its own partition as they stream by, so no row
 
 from __future__ import annotations
 
-import os
 from collections.abc import Iterator
 
 import pandas as pd
@@ -70,8 +69,8 @@ def pack_partition(texts: Iterator[tuple], encode, size: int, end_id: int) -> It
     packer, held = SquarePacker(size), {}
     end = end_id.to_bytes(4, "little")
     for keys, batch in texts:
-        for key, ids in zip(keys, encode(batch), strict=True):
-            ids += end
+        for key, text in zip(keys, batch, strict=True):
+            ids = encode(text) + end
             total, start = len(ids) // 4, 0
             while total - start >= size:
                 yield key, start, ids[4 * start:4 * (start + size)], total, packer.new(), 0
@@ -111,14 +110,12 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, size: int = 2048, end_i
     """
     ship_code_with_tasks(__name__, tokens.__name__)
     with open(tokenizer_path, encoding="utf-8") as file:
-        model = docs.sparkSession.sparkContext.broadcast(file.read())  # a vocabulary, whatever the data's size
+        model = docs.sparkSession.sparkContext.broadcast({"json": file.read()})  # a vocabulary, whatever the data's size
 
     def packed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         from pyspark import TaskContext
-        from tokenizers import Tokenizer
 
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        words = tokens.PieceCache(Tokenizer.from_str(model.value))
+        encode = tokens.shared_encoder(model.value, tokens.splitter_at_white_space)
         first = TaskContext.get().partitionId() * SEQUENCES_PER_TASK
         columns = ["doc_id", "start", "ids", "doc_tokens", "sequence_id", "offset"]
         rows: list[tuple] = []
@@ -132,7 +129,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, size: int = 2048, end_i
             return out[["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"]]
 
         texts = ((b["doc_id"].astype("Int64").tolist(), b["text"].tolist()) for b in batches)
-        for row in pack_partition(texts, lambda t: tokens.ids_split_at_white_space(t, words), size, end_id):
+        for row in pack_partition(texts, encode, size, end_id):
             rows.append(row)
             if len(rows) == 4096:
                 yield frame()
