@@ -116,8 +116,8 @@ def least_estimate(similarity: float) -> int:
     return int(SIGNATURE * similarity - ESTIMATE_MARGIN * (SIGNATURE * similarity * (1 - similarity)) ** 0.5)
 
 
-def verified(pairs: DataFrame, docs: DataFrame, similarity: float) -> DataFrame:
-    """The pairs (``a``, ``b``) of documents whose shingle sets have at least this Jaccard similarity."""
+def shingle_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The shingles (``set``) of each document that ``wanted`` lists, so that texts move only once."""
 
     @F.pandas_udf("array<long>")
     def shingles(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
@@ -127,9 +127,12 @@ def verified(pairs: DataFrame, docs: DataFrame, similarity: float) -> DataFrame:
         for batch in batches:
             yield pd.Series([shingler.shingles(words_of(t)).astype(np.int64) for t in batch], dtype=object)
 
-    wanted = pairs.select(F.col("a").alias("doc_id")).distinct().union(pairs.select("b").distinct()).distinct()
-    sets = stored(docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-                  .select("doc_id", shingles(F.coalesce("text", F.lit(""))).alias("set")))
+    return (docs.select("doc_id", "text").join(wanted.select("doc_id").distinct(), "doc_id", "left_semi")
+            .dropDuplicates(["doc_id"]).select("doc_id", shingles(F.coalesce("text", F.lit(""))).alias("set")))
+
+
+def verified(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """The pairs (``a``, ``b``) of documents whose shingle sets have at least this Jaccard similarity."""
     both = (pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("set").alias("x")), "a")
             .join(sets.select(F.col("doc_id").alias("b"), F.col("set").alias("y")), "b"))
     common = F.size(F.array_intersect("x", "y"))
@@ -259,16 +262,17 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, recall: float = 0.
         "doc_id", F.col("e.keys").alias("key"), F.col("e.places").alias("place"))
     shared = entries.groupBy("key").count().filter("count > 1").select("key")
     entries = stored(entries.join(shared, "key", "left_semi"))
+    sets = stored(shingle_sets(docs, entries))
 
     # The neighbour of most trees is compared first, which settles most classes.
     near = stored(neighbours_in_trees(entries))
     best = near.union(near.select("b", "a", "trees")).groupBy("a").agg(F.max(F.struct("trees", "b")).alias("m")).select(
         F.least("a", "m.b").alias("x"), F.greatest("a", "m.b").alias("b")).distinct().withColumnRenamed("x", "a")
-    links = stored(verified(stored(best), docs, similarity))
+    links = stored(verified(stored(best), sets, similarity))
     roots = connected(links)
     for nearest in (True, False):  # first join what is large, then compare all that is left
         pairs = stored(unsettled_pairs(entries, roots, marks, least, nearest))
-        links = stored(links.union(verified(pairs, docs, similarity)).distinct())
+        links = stored(links.union(verified(pairs, sets, similarity)).distinct())
         roots = connected(links)
 
     counted = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("links"))
