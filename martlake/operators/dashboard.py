@@ -9,12 +9,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from martlake.functions.numeric import round_half_up
 from martlake.functions.vocab import region_name_of_key
+from martlake.session import materialize
 
 EXACT = "decimal(38,9)"
 
@@ -212,3 +215,35 @@ def margin_by_segment(sliced: DataFrame) -> DataFrame:
         F.when(F.col("_rev") > 0, round_half_up(F.lit(100.0) * F.col("_p") / F.col("_rev"), 1))
         .otherwise(F.lit(0.0)).alias("profit_margin_pct"),
     ).orderBy(F.col("revenue").desc(), F.col("customer_segment").asc())
+
+
+def all_measures(fact_sales: DataFrame, fact_return: DataFrame, customers: DataFrame, summary: DataFrame,
+                 vendors: DataFrame, regions: Sequence[str] = (), segments: Sequence[str] = ()) -> DataFrame:
+    """Every dashboard section for the chosen regions and segments, one row per result row and measure.
+
+    ``item`` is the row's key (parts joined by ``|``, empty for sections of one
+    row). The two slices are stored once and shared by their sections.
+    """
+    sales = materialize(slice_mart(fact_sales, regions, segments))
+    returns = materialize(slice_returns(fact_return, regions))
+    returners = _filter(regions).by_region(summary)
+    sections = {
+        "headline_kpis": (headline_kpis(sales), ()),
+        "revenue_by_region": (revenue_by_region(sales), ("region_name",)),
+        "customer_segment_counts": (customer_segment_counts(slice_customers(customers, regions, segments)),
+                                    ("customer_segment",)),
+        "monthly_trend": (monthly_trend(sales), ("year_month",)),
+        "top_return_reasons": (top_return_reasons(returns), ("return_reason",)),
+        "return_status_breakdown": (return_status_breakdown(returns), ("return_status",)),
+        "return_alerts": (return_alerts(returners, returns), ()),
+        "top_returners": (top_returners(returners), ("customer_id", "region_key")),
+        "vendor_performance": (vendor_performance(sales, vendors), ("vendor_name",)),
+    }
+    return reduce(DataFrame.unionByName, (_measures(name, df, keys) for name, (df, keys) in sections.items()))
+
+
+def _measures(section: str, df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    numbers = [f.name for f in df.schema if isinstance(f.dataType, T.NumericType) and f.name not in keys]
+    values = F.array(*[F.struct(F.lit(c).alias("measure"), F.col(c).cast("double").alias("value")) for c in numbers])
+    return df.select(F.lit(section).alias("section"), F.concat_ws("|", *[F.col(k).cast("string") for k in keys]).alias("item"),
+                     F.inline(values))

@@ -255,8 +255,14 @@ def stage_orders(raw: DataFrame, run_ts: Column | None = None) -> Staged:
     return Staged("orders", rows, _exprs(clean), _exprs(quarantine), projection)
 
 
-def stage_transactions(raw: DataFrame, run_ts: Column | None = None) -> Staged:
-    """Order lines: read money, quantity, discount and profit text; payment fields pass through."""
+STRICT_QUANTITY_RULE = "non_positive_quantity_or_null"
+
+
+def stage_transactions(raw: DataFrame, run_ts: Column | None = None, strict_quantity: bool = False) -> Staged:
+    """Order lines: read money, quantity, discount and profit text; payment fields pass through.
+
+    With ``strict_quantity``, lines without a positive quantity are rejected.
+    """
     order_id = first_present(raw, ("order_id",))
     product_id = first_present(raw, ("product_id",))
     sales_raw = first_present(raw, ("sales",))
@@ -271,8 +277,9 @@ def stage_transactions(raw: DataFrame, run_ts: Column | None = None) -> Staged:
         ("null_quantity", quantity.isNull()),
         ("null_payment_type", payment.isNull()),
         ("negative_sales", sales < 0),
-        # This rule requires NULL and non-positive at once, so never fails.
-        ("non_positive_quantity_or_null", quantity.isNull() & (quantity <= 0)),
+        # Unless strict, this rule requires NULL and non-positive at once, so never fails.
+        (STRICT_QUANTITY_RULE, quantity.isNull() | (quantity <= 0) if strict_quantity
+         else quantity.isNull() & (quantity <= 0)),
     ]
     projection = (
         order_id.alias("order_id"),
@@ -508,6 +515,21 @@ def quality_run_summary(clean: dict[str, DataFrame], quarantine: dict[str, DataF
             .select("entity", "accepted_count", "rejected_count", _run_time(evaluated_at).alias("evaluated_at")))
 
 
+def strict_quantity_impact(strict: Staged) -> DataFrame:
+    """Per landed file, the order lines and sales that only the strict quantity rule rejects.
+
+    ``strict`` holds lines staged with that rule. NULL and NaN sales count as nothing.
+    """
+    passes, lost = F.col("failure_reasons") == "", F.col("failure_reasons") == STRICT_QUANTITY_RULE
+    sales = F.when(lost & ~F.isnan("sales_amount"), F.col("sales_amount"))
+    return strict.rows.groupBy("_source_file_path").agg(
+        F.count_if(passes | lost).alias("clean_lines"),
+        F.count_if(passes).alias("strict_clean_lines"),
+        F.count_if(lost).alias("lost_lines"),
+        F.coalesce(F.sum(sales), F.lit(0.0)).alias("lost_sales"),
+    )
+
+
 def issue_summary(quarantine: dict[str, DataFrame]) -> DataFrame:
     """Rows per entity and rejection code; a row counts once for each of its codes."""
     parts = []

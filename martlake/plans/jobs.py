@@ -8,6 +8,8 @@ Jobs that write tables write them under the lake root (see
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -95,6 +97,15 @@ def quality_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_snapshot(summary, table_path(spark, SILVER, "quality_run_summary"))
 
 
+def strict_quantity_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines and sales per landed file that a strict quantity rule would remove; stores both strict tables."""
+    m = model_of(spark, data_dir)
+    strict = quality.stage_transactions(read_bronze(spark, data_dir)["transactions"], m.run_ts, strict_quantity=True)
+    write_snapshot(strict.clean(), table_path(spark, SILVER, "transactions_strict"))
+    write_snapshot(strict.quarantine(), table_path(spark, SILVER, "quarantine_transactions_strict"))
+    return quality.strict_quantity_impact(strict)
+
+
 def issue_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantined rows per entity and rejection code."""
     return quality.issue_summary(model_of(spark, data_dir).quarantine)
@@ -327,6 +338,14 @@ def margin_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.margin_by_segment(dashboard.slice_mart(model_of(spark, data_dir).fact_sales))
 
 
+def dashboard_refresh(spark: SparkSession, data_dir: str, regions: Sequence[str] = ("East", "West"),
+                      segments: Sequence[str] = ("Consumer",)) -> DataFrame:
+    """Every dashboard measure for the chosen regions and customer segments."""
+    m = model_of(spark, data_dir)
+    return dashboard.all_measures(m.fact_sales, m.fact_return, m.dim_customer, m.customer_return_summary, m.dim_vendor,
+                                  regions, segments)
+
+
 # ------------------------------------------------------------------ retrieval and generated text
 
 def user_questions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -185,3 +185,18 @@ def test_shape_checks_change_no_parse(session, odd_dir):
     unguarded = F.coalesce(*[F.try_to_timestamp(raw, F.lit(f + " xx")) for f in ORDER_TIMESTAMP_FORMATS])
     diff = df.select(parse_utc_wallclock("x").alias("a"), unguarded.alias("b")).filter(~F.col("a").eqNullSafe(F.col("b")))
     assert diff.count() == 0
+
+
+def test_strict_quantity_rule(session):
+    lines = [("a", "10", "2"), ("a", "20", "0"), ("a", "NaN", "-1"), ("a", "30", None), ("a", "x", "0"), ("b", "5", "1")]
+    raw = session.createDataFrame([(f, "O1", "P1", s, q, "card") for f, s, q in lines],
+                                  "_source_file_path string, order_id string, product_id string, sales string, "
+                                  "quantity string, payment_type string")
+    strict = quality.stage_transactions(raw, strict_quantity=True)
+    found = {r[0]: tuple(r)[1:] for r in quality.strict_quantity_impact(strict).collect()}
+    usual = quality.stage_transactions(raw).clean().groupBy("_source_file_path").count().collect()
+    assert {f: n[0] for f, n in found.items()} == {r[0]: r[1] for r in usual}
+    assert found["b"] == (1, 1, 0, 0.0)
+    assert found["a"][1] == 1 and found["a"][3] == 20.0
+    reasons = {r[0] for r in strict.quarantine().filter("quantity_raw is null").select("failure_reasons").collect()}
+    assert reasons == {"null_quantity;non_positive_quantity_or_null"}
