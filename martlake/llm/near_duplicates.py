@@ -184,25 +184,64 @@ def neighbours_in_trees(entries: DataFrame) -> DataFrame:
         "a != b").groupBy("a", "b").agg(F.count("*").alias("trees"))
 
 
-def compare_blocks(least: int, nearest: bool):
-    """A function over rows sorted by block that yields its pairs of different classes with similar signatures.
+def candidates(block: pd.DataFrame, least: int) -> Iterator[tuple]:
+    """Each document outside the largest class, all documents of the block, and the positions of its candidates.
 
-    With ``nearest``, each document is paired only with the most similar one.
+    Candidates are in other classes and have similar signatures. A pair that
+    shares several prefixes counts only below the first of them.
     """
+    import numpy as np
 
-    def pairs(block: pd.DataFrame) -> Iterator[pd.DataFrame]:
-        import numpy as np
+    few, all_ = block[block["few"]], block[~block["few"]]
+    if not len(few) or not len(all_):
+        return
+    marks = np.frombuffer(b"".join(all_["marks"]), np.uint8).reshape(-1, SIGNATURE)
+    keys, roots = np.stack(all_["keys"]), all_["root"].to_numpy()
+    for doc in few.itertuples():
+        equal = (marks == np.frombuffer(doc.marks, np.uint8)).sum(1) * (roots != doc.root)
+        near = np.flatnonzero(equal >= least)
+        tree = (keys[near] == doc.keys).argmax(1)
+        near = near[keys[near, tree] == doc.key]
+        if len(near):
+            yield doc, all_, near[np.argsort(-equal[near], kind="stable")]
+
+
+def nearest_pairs(block: pd.DataFrame, least: int) -> Iterator[pd.DataFrame]:
+    """Each document with the most similar one of another class."""
+    for doc, all_, near in candidates(block, least):
+        other = all_["doc_id"].iloc[near[0]]
+        yield pd.DataFrame({"a": [min(doc.doc_id, other)], "b": [max(doc.doc_id, other)]})
+
+
+def contenders(block: pd.DataFrame, least: int) -> Iterator[pd.DataFrame]:
+    """The documents that have a candidate, or are one, each once."""
+    found = set()
+    for doc, all_, near in candidates(block, least):
+        found.add(doc.doc_id)
+        found.update(all_["doc_id"].to_numpy()[near])
+    if found:
+        yield pd.DataFrame({"key": block["key"].iloc[0], "doc_id": sorted(found)})
+
+
+def similar_pairs(block: pd.DataFrame, least: int, similarity: float) -> Iterator[pd.DataFrame]:
+    """Each document with one really similar document of each other class."""
+    import numpy as np
+
+    for doc, all_, near in candidates(block, least):
+        ids, roots, sets = (all_[c].to_numpy()[near] for c in ("doc_id", "root", "set"))
+        sizes = np.fromiter(map(len, sets), np.int64, len(sets))
+        joined = np.concatenate(sets)
+        own = np.sort(doc.set)
+        hits = own[np.minimum(np.searchsorted(own, joined), len(own) - 1)] == joined
+        common = np.add.reduceat(hits.astype(np.int64), np.cumsum(sizes) - sizes)
+        linked = common >= similarity * (sizes + len(own) - common)
+        if linked.any():
+            others = pd.Series(ids[linked]).groupby(roots[linked]).min().to_numpy()
+            yield pd.DataFrame({"a": np.minimum(others, doc.doc_id), "b": np.maximum(others, doc.doc_id)})
 
-        few, all_ = block[block["few"]], block[~block["few"]]
-        if not len(few) or not len(all_):
-            return
-        marks = np.frombuffer(b"".join(all_["marks"]), np.uint8).reshape(-1, SIGNATURE)
-        ids, roots = all_["doc_id"].to_numpy(), all_["root"].to_numpy()
-        for doc, root, mark in zip(few["doc_id"], few["root"], few["marks"], strict=True):
-            equal = (marks == np.frombuffer(mark, np.uint8)).sum(1) * (roots != root)
-            near = ids[equal >= (max(least, equal.max()) if nearest else least)][:1 if nearest else None]
-            if len(near):
-                yield pd.DataFrame({"a": np.minimum(near, doc), "b": np.maximum(near, doc)})
+
+def for_each_block(work, *settings):
+    """A function over rows sorted by block that yields what ``work`` finds in each block."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         names, held = ["key", "i", "j"], None
@@ -210,36 +249,37 @@ def compare_blocks(least: int, nearest: bool):
             held = batch if held is None else pd.concat([held, batch], ignore_index=True)
             last = (held[names] == held[names].iloc[-1]).all(axis=1)
             whole, held = held[~last], held[last]
-            found = [p for _, block in whole.groupby(names, sort=False) for p in pairs(block)]
+            found = [p for _, block in whole.groupby(names, sort=False) for p in work(block, *settings)]
             if found:
                 yield pd.concat(found, ignore_index=True)
-        if held is not None:
-            yield from pairs(held)
+        if held is not None and len(held):
+            yield from work(held, *settings)
 
     return run
 
 
-def unsettled_pairs(entries: DataFrame, roots: DataFrame, marks: DataFrame, least: int, nearest: bool) -> DataFrame:
-    """Pairs below the same prefix that are in different classes so far and have similar signatures.
+def unsettled_blocks(entries: DataFrame, roots: DataFrame, details: DataFrame) -> DataFrame:
+    """Documents below each prefix that has several classes so far, in sorted blocks of bounded size.
 
-    Below each prefix, the documents outside its largest class are compared
-    with all, in blocks of bounded size.
+    The documents outside the largest class (``few``) meet all others, each
+    pair in one block. ``details`` holds the columns to compare and each
+    document's ``weight``, of which a block takes about ``BLOCK`` a side.
     """
     placed = stored(entries.select("key", "doc_id").join(roots, F.col("doc_id") == F.col("node"), "left")
-                    .select("key", "doc_id", F.coalesce("root", "doc_id").alias("root")))
-    sizes = (placed.groupBy("key", "root").count().groupBy("key")
-             .agg(F.max(F.struct("count", "root")).alias("top"), F.sum("count").alias("all")).filter("all > top.count"))
+                    .join(details.select("doc_id", "weight"), "doc_id")
+                    .select("key", "doc_id", F.coalesce("root", "doc_id").alias("root"), "weight"))
+    sizes = (placed.groupBy("key", "root").agg(F.sum("weight").alias("weight")).groupBy("key")
+             .agg(F.max(F.struct("weight", "root")).alias("top"), F.sum("weight").alias("all")).filter("all > top.weight"))
     sizes = stored(sizes.select("key", F.col("top.root").alias("largest"), F.ceil(F.col("all") / BLOCK).alias("rows"),
-                                F.ceil((F.col("all") - F.col("top.count")) / BLOCK).alias("columns")))
-    open_ = placed.join(sizes, "key").join(marks, "doc_id")
+                                F.ceil((F.col("all") - F.col("top.weight")) / BLOCK).alias("columns")))
+    open_ = placed.drop("weight").join(sizes, "key").join(details.drop("weight"), "doc_id")
     spread = F.xxhash64("doc_id")
-    every = open_.select("key", F.pmod(spread, "rows").alias("i"), F.explode(F.sequence(F.lit(0), F.col("columns") - 1))
-                         .alias("j"), F.lit(False).alias("few"), "doc_id", "root", "marks")
-    few = open_.filter("root != largest").select(
-        "key", F.explode(F.sequence(F.lit(0), F.col("rows") - 1)).alias("i"), F.pmod(spread, "columns").alias("j"),
-        F.lit(True).alias("few"), "doc_id", "root", "marks")
-    blocks = every.union(few).repartition("key", "i", "j").sortWithinPartitions("key", "i", "j")
-    return blocks.mapInPandas(compare_blocks(least, nearest), "a long, b long").distinct()
+    every = open_.withColumns({"i": F.pmod(spread, "rows"), "few": F.lit(False)}).withColumn(
+        "j", F.explode(F.sequence(F.lit(0), F.col("columns") - 1)))
+    few = open_.filter("root != largest").withColumns({"j": F.pmod(spread, "columns"), "few": F.lit(True)}).withColumn(
+        "i", F.explode(F.sequence(F.lit(0), F.col("rows") - 1)))
+    return every.unionByName(few).drop("largest", "rows", "columns").repartition("key", "i", "j").sortWithinPartitions(
+        "key", "i", "j")
 
 
 def near_duplicates(docs: DataFrame, similarity: float = 0.8, recall: float = 0.999) -> DataFrame:
@@ -257,7 +297,7 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, recall: float = 0.
     all_ = stored(docs.select("doc_id", signed(F.col("text"), prefix).alias("s")).select("doc_id", "s.*"))
     first = stored(all_.filter("words is not null").groupBy("words").agg(F.min("doc_id").alias("first")))
     distinct = all_.join(first.select(F.col("first").alias("doc_id"), "words"), ["doc_id", "words"], "left_semi")
-    marks = distinct.select("doc_id", "marks").dropDuplicates(["doc_id"])
+    marks = distinct.select("doc_id", "keys", "marks", F.lit(1).cast("long").alias("weight")).dropDuplicates(["doc_id"])
     entries = distinct.select("doc_id", F.explode(F.arrays_zip("keys", "places")).alias("e")).select(
         "doc_id", F.col("e.keys").alias("key"), F.col("e.places").alias("place"))
     shared = entries.groupBy("key").count().filter("count > 1").select("key")
@@ -270,10 +310,18 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, recall: float = 0.
         F.least("a", "m.b").alias("x"), F.greatest("a", "m.b").alias("b")).distinct().withColumnRenamed("x", "a")
     links = stored(verified(stored(best), sets, similarity))
     roots = connected(links)
-    for nearest in (True, False):  # first join what is large, then compare all that is left
-        pairs = stored(unsettled_pairs(entries, roots, marks, least, nearest))
-        links = stored(links.union(verified(pairs, sets, similarity)).distinct())
-        roots = connected(links)
+
+    # Then what is large is joined, and last, all that is left is compared where it meets.
+    pairs = unsettled_blocks(entries, roots, marks).mapInPandas(for_each_block(nearest_pairs, least), "a long, b long")
+    links = stored(links.union(verified(stored(pairs.distinct()), sets, similarity)).distinct())
+    roots = connected(links)
+    left = stored(unsettled_blocks(entries, roots, marks).mapInPandas(
+        for_each_block(contenders, least), "key long, doc_id long").distinct())
+    whole = marks.drop("weight").join(sets, "doc_id").withColumn("weight", F.lit(1) + F.floor(F.size("set") / 1000))
+    pairs = unsettled_blocks(left, roots, whole).mapInPandas(
+        for_each_block(similar_pairs, least, similarity), "a long, b long")
+    links = stored(links.union(pairs).distinct())
+    roots = connected(links)
 
     counted = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("links"))
     classes = stored(first.join(roots.join(counted, "node"), F.col("first") == F.col("node"), "left").select(
