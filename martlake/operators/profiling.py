@@ -95,6 +95,17 @@ def infer_numeric_columns(df: DataFrame) -> DataFrame:
     return _stack(row, items)
 
 
+def convert_numeric_text(df: DataFrame) -> DataFrame:
+    """The frame with its wholly numeric text columns as numbers; all other columns stay as they are.
+
+    Whole numbers become ``bigint``, others ``double``, and so does a text column that holds only NULLs.
+    """
+    kinds = {r["column_name"]: r["inferred_type"] if r["non_null_count"] else "double"
+             for r in infer_numeric_columns(df).collect()}  # one row per column
+    return df.select(*[F.trim(F.col(f"`{c}`")).cast(kinds[c]).alias(c) if kinds.get(c) else F.col(f"`{c}`")
+                       for c in df.columns])
+
+
 def normalize_epochs(df: DataFrame, col: str = "last_updated", keep: Sequence[str] = ("product_id",)) -> DataFrame:
     """Epoch numbers of unknown unit to UTC timestamps and ``MMM yyyy`` labels, the unit chosen per row."""
     v = F.col(col).try_cast("bigint")

@@ -13,7 +13,19 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martlake.operators import dashboard, kpis, narrate, operations, profiling, quality, retrieval, risk, star
+from martlake.operators import (
+    changes,
+    dashboard,
+    kpis,
+    narrate,
+    operations,
+    profiling,
+    quality,
+    retrieval,
+    returned_items,
+    risk,
+    star,
+)
 from martlake.plans.model import RetailModel
 from martlake.plans.refresh import GOLD, GOLD_PARTITIONING, GOLD_TABLE_FILES, SILVER, refresh_gold, refresh_silver, store_silver
 from martlake.session import materialize
@@ -494,3 +506,22 @@ def vendor_reason_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rejected rows per entity, rule code and landing month."""
     return operations.quarantine_trend(model_of(spark, data_dir).quarantine)
+
+
+def customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dated versions of each customer's attributes; replaces the stored table."""
+    history = changes.customer_history(model_of(spark, data_dir).silver("customers"))
+    return write_snapshot(history, table_path(spark, GOLD, "dim_customer_history"))
+
+
+def revenue_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each month's revenue fills up as late files land."""
+    m = model_of(spark, data_dir)
+    return changes.revenue_completeness(m.silver("transactions"), m.silver("orders"), m.silver("customers"))
+
+
+def repeat_returners_by_product_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Returned orders and items per customer and product category, repeat returners marked."""
+    m = model_of(spark, data_dir)
+    return returned_items.repeat_returners_by_product_category(
+        read_table(spark, data_dir, "return_items"), m.silver("orders"), m.silver("products"))
