@@ -5,7 +5,8 @@ Documents next to each other share the longest prefix, so they are compared
 first. Prefixes are then shortened to the length at which a pair at the least
 similarity shares one in some tree with the wanted probability, and every pair
 that is not yet known to belong together is compared. Exact similarities of
-the shingle sets decide each link.
+the shingle sets decide each link. Similar documents are then in one class, so
+links are counted by comparing all documents of a class with each other.
 """
 
 from __future__ import annotations
@@ -21,12 +22,14 @@ from pyspark.sql import functions as F
 from martlake.llm.common import stored
 from martlake.session import ship_code_with_tasks
 
+SIMILARITY, RECALL = 0.8, 0.999
 SHINGLE_WORDS = 5
 TREES, DEPTH = 24, 8
 SIGNATURE = TREES * DEPTH
 ESTIMATE_MARGIN = 3.0  # standard deviations by which an estimate may fall short of a true similarity
 SALTS = 32  # parts in which a prefix shared by very many documents is sorted
-BLOCK = 1500  # documents of one prefix compared with each other at once
+BLOCK = 1500  # documents of one prefix or class compared with each other at once
+COLUMNS = 4096  # shingles counted by one product of matrices
 _WORD = re.compile(r"\w+")
 
 
@@ -240,6 +243,46 @@ def similar_pairs(block: pd.DataFrame, least: int, similarity: float) -> Iterato
             yield pd.DataFrame({"a": np.minimum(others, doc.doc_id), "b": np.maximum(others, doc.doc_id)})
 
 
+def link_counts(block: pd.DataFrame, similarity: float) -> Iterator[pd.DataFrame]:
+    """How many documents of the block are similar to each one; between two parts, only those of the other part count.
+
+    Shingles of many documents are counted by a product of matrices, the others
+    by going through the documents of each.
+    """
+    import numpy as np
+
+    n, part, sets = len(block), block["part"].to_numpy(), block["set"].to_numpy()
+    sizes = np.fromiter(map(len, sets), np.int64, n)
+    _, codes, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    order = np.argsort(codes, kind="stable")
+    codes, owners = codes[order], np.repeat(np.arange(n), sizes)[order]
+    few = max(1, n // 32)
+    common = np.zeros((n, n), np.float32)
+
+    rare = (times[codes] > 1) & (times[codes] <= few)
+    code, owner = codes[rare], owners[rare]
+    for step in range(1, few):
+        same = np.flatnonzero(code[step:] == code[:-step])
+        np.add.at(common, (owner[same], owner[same + step]), 1)
+    common += common.T.copy()
+
+    often = times > few
+    taken = often[codes]
+    column, owner = (np.cumsum(often) - 1)[codes[taken]], owners[taken]
+    for start in range(0, int(often.sum()), COLUMNS):
+        low, high = np.searchsorted(column, (start, start + COLUMNS))
+        if low < high:
+            hits = np.zeros((n, column[high - 1] - start + 1), np.float32)
+            hits[owner[low:high], column[low:high] - start] = 1
+            common += hits @ hits.T
+
+    similar = common >= similarity * (sizes[:, None] + sizes - common)
+    np.fill_diagonal(similar, False)
+    if block["i"].iloc[0] != block["j"].iloc[0]:
+        similar &= part[:, None] != part
+    yield pd.DataFrame({"doc_id": block["doc_id"].to_numpy(), "links": similar.sum(1)})
+
+
 def for_each_block(work, *settings):
     """A function over rows sorted by block that yields what ``work`` finds in each block."""
 
@@ -282,15 +325,30 @@ def unsettled_blocks(entries: DataFrame, roots: DataFrame, details: DataFrame) -
         "key", "i", "j")
 
 
-def near_duplicates(docs: DataFrame, similarity: float = 0.8, recall: float = 0.999) -> DataFrame:
-    """The class of each document under "at least so similar", as ``doc_id``, ``class_id`` and ``links``.
+def count_links(roots: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """``links``, the number of similar documents, for each document (``doc_id``) of a class of several.
 
-    Similarity is that of the sets of five-word runs, ignoring case and
-    punctuation. A class is a connected component, named by its smallest
-    ``doc_id``. ``links`` counts the verified links to documents with other
-    words that hold the class together. Documents with the same words are one
-    document here, and share its links. Texts without words are in a class of
-    their own. Repeated rows give repeated results; other columns are ignored.
+    A large class is dealt into parts, and each two parts meet in one block.
+    Only counts leave a block, so rows do not grow with the pairs of a class.
+    """
+    placed = roots.join(sets.select(F.col("doc_id").alias("node"), "weight"), "node")
+    large = stored(placed.groupBy("root").agg(F.ceil(F.sum("weight") * 2 / BLOCK).alias("parts")).filter("parts > 1"))
+    dealt = roots.join(large, "root", "left").withColumn("parts", F.coalesce("parts", F.lit(1))).select(
+        F.col("root").alias("key"), F.col("node").alias("doc_id"), "parts",
+        F.pmod(F.xxhash64("node"), "parts").alias("part"))
+    blocks = dealt.join(sets.select("doc_id", "set"), "doc_id").withColumn(
+        "other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))).select(
+        "key", F.least("part", "other").alias("i"), F.greatest("part", "other").alias("j"), "doc_id", "part", "set")
+    return blocks.repartition("key", "i", "j").sortWithinPartitions("key", "i", "j").mapInPandas(
+        for_each_block(link_counts, similarity), "doc_id long, links long").groupBy("doc_id").agg(F.sum("links").alias("links"))
+
+
+def classified(docs: DataFrame, similarity: float, recall: float) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+    """Tables from which classes and links follow.
+
+    These are ``doc_id`` and ``words`` of every row, the ``first`` document of
+    each sequence of words, the class (``root``) of each such document (``node``)
+    that has similar ones, and the shingle sets.
     """
     ship_code_with_tasks(__name__)
     prefix, least = prefix_length(similarity, recall), least_estimate(similarity)
@@ -302,7 +360,7 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, recall: float = 0.
         "doc_id", F.col("e.keys").alias("key"), F.col("e.places").alias("place"))
     shared = entries.groupBy("key").count().filter("count > 1").select("key")
     entries = stored(entries.join(shared, "key", "left_semi"))
-    sets = stored(shingle_sets(docs, entries))
+    sets = stored(shingle_sets(docs, entries).withColumn("weight", F.lit(1) + F.floor(F.size("set") / 1000)))
 
     # The neighbour of most trees is compared first, which settles most classes.
     near = stored(neighbours_in_trees(entries))
@@ -317,20 +375,33 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, recall: float = 0.
     roots = connected(links)
     left = stored(unsettled_blocks(entries, roots, marks).mapInPandas(
         for_each_block(contenders, least), "key long, doc_id long").distinct())
-    whole = marks.drop("weight").join(sets, "doc_id").withColumn("weight", F.lit(1) + F.floor(F.size("set") / 1000))
+    whole = marks.drop("weight").join(sets, "doc_id")
     pairs = unsettled_blocks(left, roots, whole).mapInPandas(
         for_each_block(similar_pairs, least, similarity), "a long, b long")
-    links = stored(links.union(pairs).distinct())
-    roots = connected(links)
+    return all_.select("doc_id", "words"), first, connected(stored(links.union(pairs).distinct())), sets
+
+
+def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, recall: float = RECALL) -> DataFrame:
+    """The class of each document under "at least so similar", as ``doc_id``, ``class_id`` and ``links``.
 
-    counted = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("links"))
+    Similarity is that of the sets of five-word runs, ignoring case and
+    punctuation. A class is a connected component, named by its smallest
+    ``doc_id``. ``links`` counts all similar documents with other words.
+    Documents with the same words are one document here, and share its links.
+    Texts without words are in a class of their own. Repeated rows give
+    repeated results; other columns are ignored.
+    """
+    rows, first, roots, sets = classified(docs, similarity, recall)
+    counted = count_links(roots, sets, similarity).withColumnRenamed("doc_id", "node")
     classes = stored(first.join(roots.join(counted, "node"), F.col("first") == F.col("node"), "left").select(
         "words", F.coalesce("root", "first").alias("class_id"), F.coalesce("links", F.lit(0).cast("long")).alias("links")))
-    return all_.select("doc_id", "words").join(classes, "words", "left").select(
+    return rows.join(classes, "words", "left").select(
         "doc_id", F.coalesce("class_id", "doc_id").alias("class_id"), F.coalesce("links", F.lit(0).cast("long")).alias("links"))
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     """One document of each class of near duplicates, the one with the smallest key, with all its columns."""
-    dropped = near_duplicates(docs).filter("class_id != doc_id").select("doc_id")
+    rows, first, roots, _ = classified(docs, SIMILARITY, RECALL)
+    classes = first.join(roots, F.col("first") == F.col("node"), "left").select("words", F.coalesce("root", "first").alias("class_id"))
+    dropped = rows.join(classes, "words").filter("class_id != doc_id").select("doc_id")
     return docs.join(dropped, "doc_id", "left_anti")

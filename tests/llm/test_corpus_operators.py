@@ -77,6 +77,24 @@ def test_near_duplicates_equal_brute_force(documents):
     assert near_duplicates.near_duplicates(documents.limit(0)).isEmpty()
 
 
+def test_links_count_every_similar_document_of_a_class(spark, monkeypatch):
+    draw = random.Random(8)
+    base = [f"w{draw.randrange(5000)}" for _ in range(150)]
+    texts = []
+    for i in range(90):  # made-up near copies, each with one or two other words
+        words = list(base)
+        for place in draw.sample(range(150), 1 + i % 2):
+            words[place] = f"new{i}"
+        texts.append(" ".join(words))
+    sets = [{t.split()[k] + "|" + "|".join(t.split()[k + 1:k + 5]) for k in range(146)} for t in texts]
+    wanted = [sum(len(x & y) >= 0.8 * len(x | y) for y in sets) - 1 for x in sets]
+    assert min(wanted) > 2
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for block in (near_duplicates.BLOCK, 50):  # the whole class at once, and in parts
+        monkeypatch.setattr(near_duplicates, "BLOCK", block)
+        assert [r.links for r in near_duplicates.near_duplicates(docs).orderBy("doc_id").collect()] == wanted
+
+
 def test_shards_have_equal_bytes_and_gapless_slots(spark, documents):
     many = spark.range(3000).select(F.col("id").alias("doc_id"), F.repeat(F.lit("é"), (F.col("id") % 50).cast("int")).alias("text"),
                                     F.lit("hot").alias("source"), F.lit(None).cast("string").alias("lang"))
