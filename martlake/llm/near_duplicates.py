@@ -244,7 +244,7 @@ def similar_pairs(block: pd.DataFrame, least: int, similarity: float) -> Iterato
 
 
 def link_counts(block: pd.DataFrame, similarity: float) -> Iterator[pd.DataFrame]:
-    """How many documents of the block are similar to each one; between two parts, only those of the other part count.
+    """How many texts of the block are similar to each one; between two parts, only those of the other part count.
 
     Shingles of many documents are counted by a product of matrices, the others
     by going through the documents of each.
@@ -280,7 +280,7 @@ def link_counts(block: pd.DataFrame, similarity: float) -> Iterator[pd.DataFrame
     np.fill_diagonal(similar, False)
     if block["i"].iloc[0] != block["j"].iloc[0]:
         similar &= part[:, None] != part
-    yield pd.DataFrame({"doc_id": block["doc_id"].to_numpy(), "links": similar.sum(1)})
+    yield pd.DataFrame({"doc_id": block["doc_id"].to_numpy(), "links": (similar @ block["texts"].to_numpy(np.float64)).astype(np.int64)})
 
 
 def for_each_block(work, *settings):
@@ -325,20 +325,21 @@ def unsettled_blocks(entries: DataFrame, roots: DataFrame, details: DataFrame) -
         "key", "i", "j")
 
 
-def count_links(roots: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
-    """``links``, the number of similar documents, for each document (``doc_id``) of a class of several.
+def count_links(roots: DataFrame, first: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """``links``, the number of similar texts with other words, for each document (``doc_id``) of a class of several.
 
     A large class is dealt into parts, and each two parts meet in one block.
     Only counts leave a block, so rows do not grow with the pairs of a class.
     """
     placed = roots.join(sets.select(F.col("doc_id").alias("node"), "weight"), "node")
     large = stored(placed.groupBy("root").agg(F.ceil(F.sum("weight") * 2 / BLOCK).alias("parts")).filter("parts > 1"))
-    dealt = roots.join(large, "root", "left").withColumn("parts", F.coalesce("parts", F.lit(1))).select(
-        F.col("root").alias("key"), F.col("node").alias("doc_id"), "parts",
+    texts = first.select(F.col("first").alias("node"), "texts").dropDuplicates(["node"])
+    dealt = roots.join(texts, "node").join(large, "root", "left").withColumn("parts", F.coalesce("parts", F.lit(1))).select(
+        F.col("root").alias("key"), F.col("node").alias("doc_id"), "texts", "parts",
         F.pmod(F.xxhash64("node"), "parts").alias("part"))
     blocks = dealt.join(sets.select("doc_id", "set"), "doc_id").withColumn(
         "other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))).select(
-        "key", F.least("part", "other").alias("i"), F.greatest("part", "other").alias("j"), "doc_id", "part", "set")
+        "key", F.least("part", "other").alias("i"), F.greatest("part", "other").alias("j"), "doc_id", "texts", "part", "set")
     return blocks.repartition("key", "i", "j").sortWithinPartitions("key", "i", "j").mapInPandas(
         for_each_block(link_counts, similarity), "doc_id long, links long").groupBy("doc_id").agg(F.sum("links").alias("links"))
 
@@ -346,14 +347,16 @@ def count_links(roots: DataFrame, sets: DataFrame, similarity: float) -> DataFra
 def classified(docs: DataFrame, similarity: float, recall: float) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
     """Tables from which classes and links follow.
 
-    These are ``doc_id`` and ``words`` of every row, the ``first`` document of
-    each sequence of words, the class (``root``) of each such document (``node``)
+    These are ``doc_id`` and ``words`` of every row, the ``first`` document and
+    the number of different ``texts`` of each sequence of words, the class (``root``) of each such document (``node``)
     that has similar ones, and the shingle sets.
     """
     ship_code_with_tasks(__name__)
     prefix, least = prefix_length(similarity, recall), least_estimate(similarity)
-    all_ = stored(docs.select("doc_id", signed(F.col("text"), prefix).alias("s")).select("doc_id", "s.*"))
-    first = stored(all_.filter("words is not null").groupBy("words").agg(F.min("doc_id").alias("first")))
+    all_ = stored(docs.select("doc_id", F.sha2("text", 256).alias("digest"), signed(F.col("text"), prefix).alias("s"))
+                  .select("doc_id", "digest", "s.*"))
+    first = stored(all_.filter("words is not null").groupBy("words", "digest").agg(F.min("doc_id").alias("first"))
+                   .groupBy("words").agg(F.min("first").alias("first"), F.count("*").alias("texts")))
     distinct = all_.join(first.select(F.col("first").alias("doc_id"), "words"), ["doc_id", "words"], "left_semi")
     marks = distinct.select("doc_id", "keys", "marks", F.lit(1).cast("long").alias("weight")).dropDuplicates(["doc_id"])
     entries = distinct.select("doc_id", F.explode(F.arrays_zip("keys", "places")).alias("e")).select(
@@ -386,15 +389,15 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, recall: flo
 
     Similarity is that of the sets of five-word runs, ignoring case and
     punctuation. A class is a connected component, named by its smallest
-    ``doc_id``. ``links`` counts all similar documents with other words.
-    Documents with the same words are one document here, and share its links.
-    Texts without words are in a class of their own. Repeated rows give
-    repeated results; other columns are ignored.
+    ``doc_id``. ``links`` counts all other texts that are similar, also those
+    that differ only in case or punctuation; exact copies are one text. Texts
+    without words are in a class of their own. Repeated rows give repeated
+    results; other columns are ignored.
     """
     rows, first, roots, sets = classified(docs, similarity, recall)
-    counted = count_links(roots, sets, similarity).withColumnRenamed("doc_id", "node")
+    counted = count_links(roots, first, sets, similarity).withColumnRenamed("doc_id", "node")
     classes = stored(first.join(roots.join(counted, "node"), F.col("first") == F.col("node"), "left").select(
-        "words", F.coalesce("root", "first").alias("class_id"), F.coalesce("links", F.lit(0).cast("long")).alias("links")))
+        "words", F.coalesce("root", "first").alias("class_id"), (F.col("texts") - 1 + F.coalesce("links", F.lit(0))).alias("links")))
     return rows.join(classes, "words", "left").select(
         "doc_id", F.coalesce("class_id", "doc_id").alias("class_id"), F.coalesce("links", F.lit(0).cast("long")).alias("links"))
 

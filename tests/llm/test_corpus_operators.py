@@ -95,6 +95,16 @@ def test_links_count_every_similar_document_of_a_class(spark, monkeypatch):
         assert [r.links for r in near_duplicates.near_duplicates(docs).orderBy("doc_id").collect()] == wanted
 
 
+def test_texts_with_the_same_words_are_linked(spark):
+    words = [f"w{i}" for i in range(80)]
+    text, near, alone = " ".join(words), " ".join([*words[:-1], "other"]), "five words and no more"
+    texts = [text, text.upper(), text + " |", text, near, near + "!", alone, alone + "?", "far from all of these", "?"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = near_duplicates.near_duplicates(docs).orderBy("doc_id").collect()
+    assert [r.links for r in found] == [4, 4, 4, 4, 4, 4, 1, 1, 0, 0]
+    assert [r.class_id for r in found] == [0, 0, 0, 0, 0, 0, 6, 6, 8, 9]
+
+
 def test_shards_have_equal_bytes_and_gapless_slots(spark, documents):
     many = spark.range(3000).select(F.col("id").alias("doc_id"), F.repeat(F.lit("é"), (F.col("id") % 50).cast("int")).alias("text"),
                                     F.lit("hot").alias("source"), F.lit(None).cast("string").alias("lang"))
