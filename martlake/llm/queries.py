@@ -14,8 +14,11 @@ from martlake.llm import (
     near_duplicates,
     packing,
     page_text,
+    phrases,
     sharding,
+    term_search,
     toxicity,
+    url_rules,
     vector_graph,
 )
 
@@ -72,3 +75,18 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """The language of every document."""
     return language.identify_languages(table(spark, folder, "documents"))
+
+
+def document_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 phrases of each language whose words belong together most."""
+    return phrases.find_collocations(table(spark, folder, "documents"))
+
+
+def documents_for_items(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best."""
+    return term_search.rank_documents(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each web page may be used, by its URL."""
+    return url_rules.judge_urls(table(spark, folder, "pages"), url_rules.standard_rules(spark))
