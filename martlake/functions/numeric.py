@@ -50,6 +50,8 @@ def plain_decimal_text(c: str | Column) -> Column:
     NULL, NaN and infinities keep their own text form.
     """
     shortest = _col(c).cast("string")
+    plain = F.regexp_replace(shortest, r"(\.\d*?)0+$", "$1")
+    plain = F.when(plain.endswith("."), F.rtrim(plain, F.lit("."))).otherwise(plain)
 
     def part(group: int) -> Column:
         return F.regexp_extract(shortest, r"^(-?)(\d+)(?:\.(\d+))?(?:E([+-]?\d+))?$", group)
@@ -61,4 +63,6 @@ def plain_decimal_text(c: str | Column) -> Column:
     rest = F.regexp_replace(rest, "0+$", "")
     whole = F.regexp_replace(whole, r"^0+(?=\d)", "")
     text = F.concat(part(1), whole, F.when(rest == "", "").otherwise(F.concat(F.lit("."), rest)))
-    return F.when(part(2) == "", shortest).otherwise(F.when(text == "-0", "0").otherwise(text))
+    # Few numbers have an exponent; only these are taken apart.
+    return (F.when(shortest.rlike(r"\dE"), text)
+            .otherwise(F.when(plain == "-0", "0").otherwise(plain)))

@@ -62,12 +62,16 @@ def test_reply_texts(spark):
         'Note {"type": "text", "text": "caf\\u00e9"} end': "café",
         '[{"type": "reasoning"}, {"type": "text", "text": "x"}]': "x",
         "": "",
+        'Note {"type": "text", "text": "' + "long \\n" * 150_000 + 'end"} and more': "long \n" * 150_000 + "end",
+        "An open { brace" + " and prose" * 100_000: "An open { brace" + " and prose" * 100_000,
+        'Quotes {"a' + '\\"b' * 300_000: 'Quotes {"a' + '\\"b' * 300_000,
     }
     rows = spark.createDataFrame([(k,) for k in cases], "raw string")
     assert {r.raw: r.text for r in rows.select("raw", reply_text("raw").alias("text")).collect()} == cases
 
 
 def test_numbers_as_plain_text_at_any_magnitude(spark):
-    cases = {2.5e20: "250000000000000000000", 1e-25: "0." + "0" * 24 + "1", 0.0: "0", -12.5: "-12.5", 1e7: "10000000"}
+    cases = {2.5e20: "250000000000000000000", 1e-25: "0." + "0" * 24 + "1", 0.0: "0", -12.5: "-12.5", 1e7: "10000000",
+             -0.0: "0", 100.0: "100", 0.001: "0.001", 1.0e-3 / 4: "0.00025", float("inf"): "Infinity", -1.5e-9: "-0.0000000015"}
     rows = spark.createDataFrame([(k,) for k in cases], "x double")
     assert {r.x: r.t for r in rows.select("x", plain_decimal_text("x").alias("t")).collect()} == cases
