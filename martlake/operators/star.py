@@ -79,12 +79,17 @@ def order_customers(orders: DataFrame, customers: DataFrame) -> DataFrame:
 
 def fact_sales(transactions: DataFrame, orders: DataFrame, customers: DataFrame) -> DataFrame:
     """One row per clean line, matching order and matching customer, with date and region keys."""
+    return sales_of_orders(transactions, order_customers(orders, customers))
+
+
+def sales_of_orders(transactions: DataFrame, orders: DataFrame) -> DataFrame:
+    """The sales fact rows of lines whose orders, with their customers, are among ``orders``."""
     t = transactions.select(
         "order_id", "product_id",
         nan_to_null("sales_amount").alias("sales_amount"),
         "quantity", "discount", "profit", "profit_missing_flag",
     )
-    j = t.join(order_customers(orders, customers), "order_id", "inner")
+    j = t.join(orders, "order_id", "inner")
     order_date = utc_date("order_purchase_date")
     return j.select(
         sha256_key("order_id", "product_id", "sales_amount", "quantity",
@@ -105,9 +110,14 @@ def fact_sales(transactions: DataFrame, orders: DataFrame, customers: DataFrame)
 
 def fact_return(returns: DataFrame, orders: DataFrame, customers: DataFrame) -> DataFrame:
     """One row per clean claim, matching order and matching customer; the region is the customer's."""
+    return returns_of_orders(returns, order_customers(orders, customers))
+
+
+def returns_of_orders(returns: DataFrame, orders: DataFrame) -> DataFrame:
+    """The return fact rows of claims whose orders, with their customers, are among ``orders``."""
     r = returns.select("order_id", "return_reason", nan_to_null("refund_amount").alias("refund_amount"),
                        "return_date", "return_status")
-    j = r.join(order_customers(orders, customers), "order_id", "inner")
+    j = r.join(orders, "order_id", "inner")
     return j.select(
         sha256_key("order_id", "refund_amount", "return_date", "return_status").alias("return_key"),
         "order_id", "return_reason", "refund_amount", "return_date",

@@ -13,23 +13,29 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martlake.functions.numeric import exact_sum
 from martlake.operators import (
+    baskets,
     changes,
     dashboard,
     kpis,
+    leakage,
     narrate,
     operations,
     profiling,
+    propensity,
     quality,
     retrieval,
     returned_items,
     risk,
     star,
 )
+from martlake.plans.incremental import add_batch
 from martlake.plans.model import RetailModel
 from martlake.plans.refresh import GOLD, GOLD_PARTITIONING, GOLD_TABLE_FILES, SILVER, refresh_gold, refresh_silver, store_silver
 from martlake.session import materialize
 from martlake.sources.tables import (
+    BRONZE_TABLES,
     append_log,
     export_csv,
     fresh_folder,
@@ -39,6 +45,7 @@ from martlake.sources.tables import (
     table_path,
     write_snapshot,
 )
+from martlake.streaming import bursts
 
 
 def model_of(spark: SparkSession, data_dir: str) -> RetailModel:
@@ -525,3 +532,53 @@ def repeat_returners_by_product_category(spark: SparkSession, data_dir: str) ->
     m = model_of(spark, data_dir)
     return returned_items.repeat_returners_by_product_category(
         read_table(spark, data_dir, "return_items"), m.silver("orders"), m.silver("products"))
+
+
+# ------------------------------------------------------------------ changes since the last refresh
+
+def incremental_gold_refresh(spark: SparkSession, data_dir: str, since: str = "2026-02-15 00:00:00") -> DataFrame:
+    """Build gold from the rows that landed before ``since`` (UTC), add the later ones, and compare each month's sales fact.
+
+    Only months that gain rows are written in the second step; ``changed`` marks them.
+    """
+    later = F.col("_ingest_timestamp") >= F.lit(since + "+00:00").cast("timestamp")
+    bronze = read_bronze(spark, data_dir)
+    root = fresh_folder(spark, GOLD, "incremental")
+    first = add_batch(spark, {e: bronze[e].filter(~later) for e in bronze}, root, f"before {since}")
+    second = add_batch(spark, {e: bronze[e].filter(later) for e in bronze}, root, f"since {since}")
+    before = first.table("fact_sales").groupBy("year_month").agg(F.count("*").alias("fact_rows_before"))
+    after = second.table("fact_sales").groupBy("year_month").agg(
+        F.count("*").alias("fact_rows"), F.coalesce(exact_sum("sales_amount"), F.lit(0.0)).alias("total_sales"))
+    rows = F.coalesce("fact_rows_before", F.lit(0).cast("long"))
+    return after.join(before, "year_month", "left").select(
+        "year_month", rows.alias("fact_rows_before"), "fact_rows", "total_sales", (F.col("fact_rows") != rows).alias("changed"))
+
+
+def return_burst_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers who returned four or more orders within 90 days, found while the return claims are read as a stream."""
+    m = model_of(spark, data_dir)
+    path = f"{data_dir.rstrip('/')}/{BRONZE_TABLES['returns']}.parquet*"  # as a pattern, the table may also be a single file
+    claims = spark.readStream.schema(m.bronze["returns"].schema).parquet(path)
+    target = fresh_folder(spark, GOLD, "return_alerts")
+    bursts.watch_returns(quality.stage_returns(claims).clean(), star.order_customers(m.silver("orders"), m.silver("customers")),
+                         f"{target}/alerts", f"{target}/progress")
+    return bursts.current_alerts(spark, f"{target}/alerts")
+
+
+# ------------------------------------------------------------------ baskets, leakage and return forecasts
+
+def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five products most often bought in the same order as each product."""
+    return baskets.products_bought_together(model_of(spark, data_dir).silver("transactions"))
+
+
+def revenue_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw order lines per landed file and outcome: reported, or the reason why they are missing from the sales fact."""
+    staged = model_of(spark, data_dir).staged
+    return leakage.revenue_leakage(staged["transactions"].rows, staged["orders"].rows, staged["customers"].rows)
+
+
+def return_propensity(spark: SparkSession, data_dir: str, since: str = "2025-07-01 00:00:00") -> DataFrame:
+    """The chance of a return for every order purchased from ``since`` on, learnt from all earlier orders."""
+    m = model_of(spark, data_dir)
+    return propensity.return_propensity(m.silver("orders"), m.silver("returns"), m.silver("transactions"), since)
