@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -168,6 +169,7 @@ def test_toxic_words_are_learnt_and_seen_through_disguises(spark):
     frame = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
     lexicon = toxicity.fit_toxicity(frame, frame)
     assert lexicon.score("you total sn0rf1e, you blіmpo") >= 0.5 > lexicon.score("the people like mills")
+    assert lexicon.score("you sn0rfl3") >= 0.5  # a disguise at the end of the word
     lexicon.exceptions = ("snorfle soup",)
     lexicon._automaton = None
     assert lexicon.score("a snorfle soup for the people") < 0.5
@@ -176,6 +178,42 @@ def test_toxic_words_are_learnt_and_seen_through_disguises(spark):
     assert toxicity.score_toxicity(frame, frame.limit(0)).filter("predicted = 1").isEmpty()
 
 
+def test_short_toxic_words_are_learnt_as_a_whole(spark):
+    draw = random.Random(7)
+    texts = [draw.choices(ENGLISH, k=30) + (["zog"] if i % 4 == 0 else ["zogal"]) for i in range(400)]  # "zog" stands for an insult
+    frame = spark.createDataFrame([(i, " ".join(t), int(i % 4 == 0)) for i, t in enumerate(texts)],
+                                  "doc_id long, text string, toxic int")
+    lexicon = toxicity.fit_toxicity(frame, frame)
+    assert lexicon.score("you zog") >= 0.5 > lexicon.score("a zogal by the river")
+
+
+def test_open_windows_are_bounded():
+    def texts():
+        yield range(9000), ["x" * (1400 + i % 60) for i in range(9000)]  # no two fit into one window
+
+    most, held, filled, seen = 0, {}, {}, {}
+    for key, start, ids, total, window, offset in packing.pack_partition(
+            texts(), lambda text: b"\7\0\0\0" * len(text), 2048, 1):
+        assert offset == filled.get(window, 0)
+        filled[window] = offset + len(ids) // 4
+        seen[key] = seen.get(key, 0) + len(ids) // 4
+        held[key] = total
+        most = max(most, key - len(held))
+    assert seen == held == {i: 1401 + i % 60 for i in range(9000)} and most < 2 * packing.MOST_OPEN
+    assert sum(n != 2048 for n in filled.values()) <= 1
+
+
+@pytest.mark.parametrize(("offset", "scale"), [(1000, 0.01), (0, 1e300)])
+def test_neighbours_of_vectors_far_from_the_origin_or_very_long(spark, offset, scale):
+    vectors = offset + scale * np.random.default_rng(3).uniform(-1, 1, size=(400, 12))
+    points = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    rows = vector_graph.nearest_neighbours(points, F.col("vec_id") % 100 == 0, k=90).collect()
+    found = {(r.query_id, r.vec_id) for r in rows}
+    small = (vectors - offset) / scale
+    best = {(q, int(i)) for q in range(0, 400, 100) for i in np.argsort(((small - small[q]) ** 2).sum(1))[1:91]}
+    assert len(found) == 360 and len(found & best) >= 0.9 * 360
+
+
 def test_nearest_neighbours_reach_the_recall(spark):
     draw = np.random.default_rng(1)
     vectors = draw.normal(size=(1500, 16)).round(3)
@@ -218,3 +256,27 @@ def test_main_text_of_pages():
     <form>Join</form><footer>&copy;</footer></body></html>"""  # made up for the test
     assert main_text(page) == "A & B\nFirst, bold text. More of it.\nShort."
     assert [main_text(p) for p in ("", "just text", "<p>a<p>b", "<a href='", "<!-- x")] == ["", "just text", "a\nb", "", ""]
+
+
+RUNNING = "<p>A paragraph of running text that says something, and goes on for a while.</p>"
+
+
+@pytest.mark.parametrize(("page", "blocks"), [  # made-up pages whose names mislead
+    (f'<div class="with-sidebar"><article><h1>T</h1>{RUNNING * 3}</article></div>', 4),
+    (f'<article><h1>T</h1><div class="content has-sidebar">{RUNNING * 3}</div></article>', 4),
+    (f'<article><h1>T</h1>{RUNNING}<section id="search"><h2>S</h2>{RUNNING}</section><p id="social-policy">P</p></article>', 5),
+    (f"<div><div>{RUNNING * 9}</div><p>A closing paragraph outside.</p></div>", 10),
+    (f"<form><article>{RUNNING * 2}</article></form>", 2),
+    (f'<article><h1>T</h1>{RUNNING}</article><div id="comments">{RUNNING * 9}</div><aside>{RUNNING}</aside>', 2),
+    (f'<div class="ad">An advert that is longer than the article.</div><article><h1>T</h1><p>Short.</p></article><footer>{RUNNING}</footer>', 2),
+    ('<article><p>Before <span class="share">Share</span>after.</p></article>', 1),
+])
+def test_names_never_remove_the_article(page, blocks):
+    assert len(main_text(page).split("\n")) == blocks
+
+
+@pytest.mark.parametrize("page", ["<a" * 20_000, "<b>" * 20_000 + "x", "<div>" * 20_000 + "x", "word " * 200_000])
+def test_odd_markup_takes_time_in_proportion(page):
+    start = time.process_time()
+    main_text(page)
+    assert time.process_time() - start < 5
