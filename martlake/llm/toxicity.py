@@ -19,14 +19,15 @@ from martlake.session import ship_code_with_tasks
 HOMOGLYPHS = str.maketrans("абвгеёзийкмнорстухіїјѕԁԛԝαβεηικνορτυχω", "a6bree3nnkmhopctyxiijsdqwabeniknoptuxw")
 # Digits and signs written for letters. ``1`` passes for both i and l, so l becomes i as well.
 DIGITS = str.maketrans("0134578@$!|", "oieastbasii")
-_DISGUISED = re.compile(r"[0134578@$!|]+(?=[^\W\d_])")
+# Signs stand for letters before a letter, digits also at the end of a word.
+_DISGUISED = re.compile(r"[0134578@$!|]+(?=[^\W\d_])|(?<=[^\W\d_])[0134578@$]+(?![\w@$])")
 _INVISIBLE = re.compile("[\u00ad\u200b-\u200f\u2060\ufeff]")
 _FOREIGN = re.compile("[\u0370-\u052f]")
 _RARE = re.compile("[\u0100-\u024f\u1e00-\u1eff]")  # beyond the accents of everyday French, German or Spanish
 _BETWEEN = re.compile(r"[\W_]+")
 # Harmless phrases in which a word of the lexicon may stand.
 EXCEPTIONS = ("trash can", "trash bin", "trash collection", "clown fish", "pond scum", "scum line")
-SHORTEST, LONGEST = 4, 14  # letters of a word's beginning that can become an entry
+SHORTEST, LONGEST = 4, 14  # letters of a word's beginning that can become an entry; shorter words only as a whole
 
 
 def fold(text: str) -> str:
@@ -42,8 +43,10 @@ def fold(text: str) -> str:
 
 
 def beginnings(text: str) -> list[str]:
-    """The distinct candidate entries of a text: word beginnings, each after a space."""
-    return list({f" {w[:n]}" for w in set(fold(text).split()) for n in range(SHORTEST, min(len(w), LONGEST) + 1)})
+    """The distinct candidate entries of a text: word beginnings, each after a space, and short words between two."""
+    words = set(fold(text).split())
+    return list({f" {w[:n]}" for w in words for n in range(SHORTEST, min(len(w), LONGEST) + 1)}
+                | {f" {w} " for w in words if len(w) < SHORTEST})
 
 
 @dataclass
@@ -139,12 +142,12 @@ def drop_explained(weights: dict[str, float], texts: list[list[str]]) -> dict[st
     return {e: w for e, w in weights.items() if alone[e] > 0.1 * found[e]}
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, rows_per_label: int = 3000, entries: int = 20_000) -> ToxicLexicon:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, rows_per_label: int = 3000) -> ToxicLexicon:
     """Learn the lexicon from a bounded sample: so many toxic and so many clean labelled documents.
 
     Only documents outside the evaluation fold are used, those with the
-    smallest hash of their key. Counting runs on the executors; at most
-    ``entries`` candidates, the most frequent in toxic texts, reach the driver.
+    smallest hash of their key. Counting runs on the executors, and only the
+    entries that are frequent enough in toxic texts reach the driver.
     """
     ship_code_with_tasks(__name__)
     known = labels.select("doc_id", "toxic").filter(F.col("toxic").isin(0, 1) & ~held_out(F.col("doc_id")))
@@ -162,8 +165,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, rows_per_label: int = 3000,
     counted = sample.groupBy().agg(F.count_if(is_toxic).alias("bad"), F.count_if(~is_toxic).alias("good")).first()
     counts = (sample.select("toxic", F.explode(found("text")).alias("entry")).groupBy("entry")
               .agg(F.count_if(is_toxic).alias("bad"), F.count_if(~is_toxic).alias("good"))
-              .filter((F.col("bad") >= 3) & (F.col("bad") * (counted["good"] + 1) >= 10 * F.col("good") * (counted["bad"] + 1)))
-              .orderBy(F.desc("bad"), "entry").limit(entries).collect())
+              .filter((F.col("bad") >= 3) & (F.col("bad") * (counted["good"] + 1) >= 9 * F.col("good") * (counted["bad"] + 1)))
+              .collect())
     lexicon = ToxicLexicon(choose_entries([tuple(r) for r in counts], counted["bad"], counted["good"]))
 
     @F.pandas_udf("array<string>")
