@@ -5,7 +5,7 @@ Each task packs the documents of its own partition as they stream by, so no row
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Generator, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -15,6 +15,7 @@ from martlake.llm import tokens
 from martlake.session import ship_code_with_tasks
 
 SEQUENCES_PER_TASK = 1 << 40
+MOST_OPEN = 2048  # open windows held by a task; beyond, they are cut anew and closed
 PIECES = ("doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long")
 
 
@@ -63,8 +64,9 @@ class SquarePacker:
 def pack_partition(texts: Iterator[tuple], encode, size: int, end_id: int) -> Iterator[tuple]:
     """Pieces of the given documents, as (document, start, ids, tokens of the document, window, offset).
 
-    Pieces of the windows still open at the end are held back (fewer than
-    ``size`` windows) and cut anew so that at most one window is padded.
+    Pieces of open windows are held back. At the end, and whenever more than
+    ``MOST_OPEN`` windows are open, they are cut anew so that at most one window
+    is padded; so a task holds a bounded number of pieces whatever their lengths.
     """
     packer, held = SquarePacker(size), {}
     end = end_id.to_bytes(4, "little")
@@ -80,16 +82,31 @@ def pack_partition(texts: Iterator[tuple], encode, size: int, end_id: int) -> It
                 held.setdefault(window, []).append((key, start, ids[4 * start:], total))
                 if offset + total - start == size:
                     yield from _laid_out(held.pop(window), window)
-    if held:
-        # The rest of each open window is continued by the next one's pieces.
-        window, filled = packer.new(), 0
-        for key, start, ids, total in (piece for pieces in held.values() for piece in pieces):
-            while ids:
-                if filled == size:
-                    window, filled = packer.new(), 0
-                part = ids[:4 * (size - filled)]
-                yield key, start, part, total, window, filled
-                ids, start, filled = ids[len(part):], start + len(part) // 4, filled + len(part) // 4
+                elif len(held) > MOST_OPEN:
+                    rest = yield from _cut_anew(held, packer, size)
+                    made = packer.made
+                    packer, held = SquarePacker(size), {}
+                    packer.made = made
+                    for piece in rest:  # shorter than a window, so it goes on as the first open one
+                        window, _ = packer.place(len(piece[2]) // 4)
+                        held.setdefault(window, []).append(piece)
+    rest = yield from _cut_anew(held, packer, size)
+    if rest:
+        yield from _laid_out(rest, packer.new())
+
+
+def _cut_anew(held: dict[int, list[tuple]], packer: SquarePacker, size: int) -> Generator[tuple, None, list[tuple]]:
+    """Full windows from the pieces of all open ones, cut where a window ends; returns the pieces that fill none."""
+    window, filled = [], 0
+    for key, start, ids, total in (piece for pieces in held.values() for piece in pieces):
+        while ids:
+            part = ids[:4 * (size - filled)]
+            window.append((key, start, part, total))
+            ids, start, filled = ids[len(part):], start + len(part) // 4, filled + len(part) // 4
+            if filled == size:
+                yield from _laid_out(window, packer.new())
+                window, filled = [], 0
+    return window
 
 
 def _laid_out(pieces: list[tuple], window: int) -> Iterator[tuple]:
