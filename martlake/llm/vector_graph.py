@@ -130,6 +130,23 @@ def build_graph(vectors, degree: int = DEGREE, beam: int = BEAM, relax: float =
     return edges, starts
 
 
+def centred(vectors):
+    """What brings vectors to 32 bits without losing their differences: the point to subtract and the length to divide by."""
+    import numpy as np
+
+    size = max(float(np.abs(vectors).max()), 1e-300)
+    centre = (vectors / size).mean(0)
+    return size, centre, max(float(np.abs(vectors / size - centre).max()), 1e-300)
+
+
+def shortened(vectors, frame):
+    """The vectors in 32 bits, seen from a ``centred`` frame."""
+    import numpy as np
+
+    size, centre, spread = frame
+    return ((vectors / size - centre) / spread).astype(np.float32)
+
+
 def usable(vector: Column) -> Column:
     """Whether a vector takes part: not null, not zero, and all its components finite numbers."""
     good = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf")))
@@ -159,7 +176,8 @@ def nearest_neighbours(points: DataFrame, is_query: Column, k: int = 10) -> Data
         import numpy as np
 
         frame = frame.reset_index(drop=True)
-        edges, starts = build_graph(np.stack(frame["vector"]).astype(np.float32))
+        vectors = np.stack(frame["vector"])
+        edges, starts = build_graph(shortened(vectors, centred(vectors)))
         frame["at"], frame["edges"] = frame.index, list(edges)
         frame["starts"] = frame.index.isin(starts)
         return frame[["shard", "width", "vector", "ids", "at", "edges", "starts"]]
@@ -177,13 +195,15 @@ def nearest_neighbours(points: DataFrame, is_query: Column, k: int = 10) -> Data
                                  "score": pd.Series(dtype="float64")})
         data = data.sort_values("at")
         exact, queries = np.stack(data["vector"]), np.stack(asked["vector"])
-        short, ids = exact.astype(np.float32), data["ids"].tolist()
+        frame, ids = centred(exact), data["ids"].tolist()
+        short, beam = shortened(exact, frame), max(BEAM, 4 * k)
+        unit = 1.0 if frame[0] < 1e150 else 2.0**600  # keeps squares finite; a power of two changes no digit
         edges, starts = np.stack(data["edges"]), np.flatnonzero(data["starts"])
         out = []
         for begin in range(0, len(queries), 256):
             some = queries[begin:begin + 256]
-            met, _ = beam_search(short, edges, starts, some.astype(np.float32), BEAM)
-            far = np.sqrt(((exact[met] - some[:, None]) ** 2).sum(2))
+            met, _ = beam_search(short, edges, starts, shortened(some, frame), beam)
+            far = unit * np.sqrt(((exact[met] / unit - some[:, None] / unit) ** 2).sum(2))
             for query, vector_far, at in zip(asked["query_id"].iloc[begin:begin + 256].tolist(), far, met, strict=True):
                 found = sorted((d, i) for d, a in zip(vector_far.tolist(), at.tolist(), strict=True) if a >= 0
                                for i in ids[a] if i != query)
