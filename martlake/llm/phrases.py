@@ -14,7 +14,7 @@ changes no result, since all counts are summed up exactly.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
@@ -26,7 +26,8 @@ from martlake.session import ship_code_with_tasks
 NUMBERED = 1 << 16  # words, and phrases of each length, that have a number everywhere
 SIDE = 1 << 10  # words along the side of a tile
 BITS = 1 << 26  # in each bit map of frequent words or phrases
-CHUNK = 1 << 22  # words counted at once
+CHUNK = 1 << 21  # words counted at once
+SLICE = 1 << 22  # bytes of text split into words at once
 WORDS_KEPT = 500_000  # distinct words held while counting
 UNNUMBERED = 1 << 62  # words without a number have identifiers from here on
 
@@ -71,15 +72,29 @@ def words_of(texts: list[bytes]) -> list[bytes]:
     return _BREAK.join([*texts, b""]).translate(_BYTES).replace(_BREAK, b" \xff ").split()
 
 
+def slices(batch: pd.DataFrame) -> Iterator[tuple[str, list[bytes]]]:
+    """The texts of a batch by language, a few at a time, since the words of many texts take far more room than these."""
+    for lang, texts in batch.groupby("lang")["text"]:
+        some, size = [], 0
+        for text in texts:
+            some.append(text)
+            size += len(text)
+            if size >= SLICE:
+                yield lang, some
+                some, size = [], 0
+        yield lang, some
+
+
 def identifier(lang: Column, word: Column) -> Column:
     """What identifies a word that has no number; ``identifier_of`` gives the same inside tasks."""
     return F.xxhash64(lang, word).bitwiseAND(F.lit(UNNUMBERED - 1)).bitwiseOR(F.lit(UNNUMBERED))
 
 
-def identifier_of(lang: str, word: bytes) -> int:
-    import xxhash
+def identifier_of(lang: str) -> Callable[[bytes], int]:
+    from xxhash import xxh64_intdigest
 
-    return xxhash.xxh64_intdigest(word, xxhash.xxh64_intdigest(lang.encode(), 42)) & (UNNUMBERED - 1) | UNNUMBERED
+    seed = xxh64_intdigest(lang.encode(), 42)
+    return lambda word: xxh64_intdigest(word, seed) & (UNNUMBERED - 1) | UNNUMBERED
 
 
 def spot(words, bits: int):
@@ -99,12 +114,13 @@ class BitMap:
         at = spot([F.col(c) for c in columns], bits)
         found = (phrases.groupBy(F.floor(at / 32).cast("int").alias("at"))
                  .agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), (at % 32).cast("int"))).alias("bits")).toPandas())
-        self.bits, self.map = bits, np.zeros(bits // 32, np.uint32)
-        self.map[found["at"].to_numpy(int)] = found["bits"].to_numpy(np.int64)
+        whole = np.zeros(bits // 32, "<u4")
+        whole[found["at"].to_numpy(int)] = found["bits"].to_numpy(np.int64)
+        self.bits, self.map = bits, whole.view(np.uint8)
 
     def has(self, words):
         at = spot(words, self.bits)
-        return self.map[at >> 5] >> (at & 31).astype("uint32") & 1 == 1
+        return self.map[at >> 3] >> (at & 7).astype("uint8") & 1 == 1
 
 
 class WordIds(dict):
@@ -113,17 +129,12 @@ class WordIds(dict):
     def __init__(self, lang: str, numbers: dict[bytes, int], frequent: BitMap):
         super().__init__(numbers)
         self[_BREAK] = -1
-        self.lang, self.frequent, self.most = lang, frequent, len(numbers) + WORDS_KEPT
+        self.identify, self.bits, self.map = identifier_of(lang), frequent.bits, memoryview(frequent.map)
 
     def __missing__(self, word: bytes) -> int:
-        import numpy as np
-
-        found = identifier_of(self.lang, word)
-        if not self.frequent.has([np.int64(found)]):
-            found = -1
-        if len(self) < self.most:
-            self[word] = found
-        return found
+        found = self.identify(word)
+        at = spot([found], self.bits)
+        return found if self.map[at >> 3] >> (at & 7) & 1 else -1
 
 
 def numbered(codes, known):
@@ -200,12 +211,12 @@ def count_words(docs: DataFrame) -> DataFrame:
             held.clear()
 
         for batch in batches:
-            for lang, texts in batch.groupby("lang")["text"]:
+            for lang, texts in slices(batch):
                 counts = held.setdefault(lang, Counter())
-                counts.update(words_of(texts.tolist()))
+                counts.update(words_of(texts))
                 del counts[_BREAK]
-            if sum(map(len, held.values())) > WORDS_KEPT:
-                yield from frames()
+                if sum(map(len, held.values())) > WORDS_KEPT:
+                    yield from frames()
         yield from frames()
 
     return docs.mapInPandas(counted, "lang string, word binary, n long").groupBy("lang", "word").agg(F.sum("n").alias("n"))
@@ -301,21 +312,22 @@ def _counted_phrases(docs: DataFrame, by_lang: dict[str, dict[bytes, int]], freq
         held, size = [], 0
 
         def frame() -> pd.DataFrame:
-            run = np.concatenate(held) if held else np.zeros(0, np.int64)
+            run = np.concatenate(held)
             held.clear()
             columns, counts = count_phrases(run, known, maps)
             return pd.DataFrame(dict(zip(words, columns, strict=True)) | {"n": counts})
 
         for batch in batches:
-            for lang, texts in batch.groupby("lang")["text"]:
+            for lang, texts in slices(batch):
                 if lang not in ids:
                     ids[lang] = WordIds(lang, by_lang.get(lang, {}), frequent_words)
-                held.append(np.fromiter(map(ids[lang].__getitem__, words_of(texts.tolist())), np.int64))
+                held.append(np.fromiter(map(ids[lang].__getitem__, words_of(texts)), np.int64))
                 size += len(held[-1])
                 if size >= CHUNK:
                     yield frame()
                     size = 0
-        yield frame()
+        if held:
+            yield frame()
 
     return docs.mapInPandas(counted, ", ".join(f"{c} long" for c in [*words, "n"]))
 

@@ -80,7 +80,7 @@ def test_dense_tiles_count_like_sorted_ones():
 def test_identifiers_agree_inside_and_outside_tasks(spark):
     for lang, word in (("en", "word"), ("und", "é" * 40), ("", "a")):
         got = spark.range(1).select(phrases.identifier(F.lit(lang), F.lit(word.encode()))).first()[0]
-        assert got == phrases.identifier_of(lang, word.encode())
+        assert got == phrases.identifier_of(lang)(word.encode())
 
 
 def test_words_with_the_same_hash_stay_apart(spark, monkeypatch):
