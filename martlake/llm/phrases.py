@@ -199,6 +199,22 @@ def count_phrases(ids, known: list, frequent: list[BitMap]):
     return [codes, *reversed(columns)], counts
 
 
+def most_common(rows: DataFrame, count: str, most: int) -> DataFrame:
+    """The rows with the highest counts, at most ``most`` of them.
+
+    A count from which on there are so few rows is found on a scale of steps of
+    five percent, so no task has to sort rows of all others.
+    """
+    step = F.floor(F.log(1.05, F.col(count)))
+    least, held = None, 0
+    for r in sorted(rows.groupBy(step.alias("step")).count().collect(), key=lambda r: -r["step"]):  # a few hundred steps
+        held += r["count"]
+        if held > most:
+            break
+        least = r["step"]
+    return rows.limit(0) if least is None else rows.filter(step >= least)
+
+
 def count_words(docs: DataFrame) -> DataFrame:
     """``lang``, ``word`` and ``n`` of every distinct word."""
 
@@ -230,9 +246,9 @@ def number_words(words: DataFrame, least: int, numbers: int) -> DataFrame:
     """
     hashed = words.withColumn("hash", identifier(F.col("lang"), F.col("word")))
     clashes = hashed.groupBy("hash").count().filter("count > 1").select("hash")
-    chosen = (hashed.orderBy(F.desc("n"), "lang", "word").limit(numbers)
+    chosen = (most_common(hashed, "n", numbers)
               .unionByName(hashed.join(clashes, "hash", "left_semi"), allowMissingColumns=True)
-              .select("lang", "word", "n").distinct().orderBy(F.desc("n"), "lang", "word").toPandas())
+              .select("lang", "word", "n").distinct().toPandas().sort_values(["n", "lang", "word"], ascending=[False, True, True]))
     chosen["number"] = range(len(chosen))
     ranked = words.sparkSession.createDataFrame(chosen[["lang", "word", "number"]], "lang string, word binary, number long")
     return (hashed.join(F.broadcast(ranked), ["lang", "word"], "left").filter((F.col("n") >= least) | F.col("number").isNotNull())
@@ -340,10 +356,12 @@ def _most_common(phrases: DataFrame, words: list[str], known: list, numbers: int
     condition = numbered_words[0]
     for more in numbered_words[1:]:
         condition &= more
-    rows = phrases.filter(condition).orderBy(F.desc("a"), *words).limit(numbers).toPandas()
+    rows = most_common(phrases.filter(condition), "a", numbers).toPandas().sort_values(["a", *words], ascending=[False] + [True] * len(words))
     codes = rows["w1"].to_numpy("int64")
     usable = np.ones(len(codes), bool)
     for size in range(2, len(words) + 1):
+        if size > 2 and not len(known[size - 2]):
+            return codes[:0]
         if size > 2:  # the start has a number only if it is among the most common itself
             order = np.argsort(known[size - 2])
             place = np.minimum(np.searchsorted(known[size - 2], codes, sorter=order), len(order) - 1)
