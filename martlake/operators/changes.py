@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from martlake.functions.numeric import exact_sum
 from martlake.functions.parsing import nan_to_null, utc_date, year_month
+from martlake.functions.vocab import region_key, region_name_of_key
 from martlake.operators.star import order_customers
 
 CUSTOMER_ATTRIBUTES = ("customer_name", "customer_email", "segment", "region", "country", "city", "state", "postal_code")
@@ -51,3 +53,30 @@ def revenue_completeness(transactions: DataFrame, orders: DataFrame, customers:
     return added.select(
         "year_month", "landing_month", (_month_number("landing_month") - _month_number("year_month")).alias("months_late"),
         "added_rows", "added_sales", known.alias("known_sales"), F.when(total > 0, known / total).alias("known_share"))
+
+
+def sales_by_segment_at_sale(transactions: DataFrame, orders: DataFrame, history: DataFrame) -> DataFrame:
+    """Monthly sales by the segment and region customers had when they bought, beside the same by today's.
+
+    Each line counts once, under the latest version of its order, and meets
+    exactly one version in ``history`` (see ``customer_history``): the one valid
+    at the purchase, or the first if the purchase came before. Lines without an
+    order or a known customer are left out, so both sums have the same total in each month.
+    """
+    latest = orders.groupBy("order_id").agg(F.min(F.struct(
+        (-F.unix_micros("bronze_ingest_ts")).alias("age"), "customer_id", "order_purchase_date")).alias("o"))
+    purchases = latest.select("order_id", "o.customer_id", F.col("o.order_purchase_date").alias("at"))
+    group = F.struct("segment", region_name_of_key(region_key("region")).alias("region_name"))
+    today = history.filter("is_current").select("customer_id", group.alias("now"))
+    versions = history.select("customer_id", "version", "valid_from", "valid_to", group.alias("then")).join(today, "customer_id")
+    valid = ((F.col("version") == 1) | (F.col("valid_from") <= F.col("at"))) & (
+        F.col("valid_to").isNull() | (F.col("valid_to") > F.col("at")))
+    known = purchases.join(versions, "customer_id").filter(valid).select(
+        "order_id", year_month(utc_date("at")).alias("year_month"), "then", "now")
+    sales = transactions.select("order_id", nan_to_null("sales_amount").alias("sales")).join(known, "order_id").groupBy(
+        "year_month", "then", "now").agg(exact_sum("sales").alias("sales"))
+    both = sales.select("year_month", F.explode(F.array(
+        F.struct(F.col("then").alias("by"), F.col("sales").alias("then"), F.lit(0.0).alias("now")),
+        F.struct(F.col("now").alias("by"), F.lit(0.0).alias("then"), F.col("sales").alias("now")))).alias("x"))
+    return both.groupBy("year_month", "x.by.segment", "x.by.region_name").agg(
+        *[F.coalesce(exact_sum(f"x.{side}"), F.lit(0.0)).alias(f"sales_{side}") for side in ("then", "now")])

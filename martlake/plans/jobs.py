@@ -15,19 +15,23 @@ from pyspark.sql import functions as F
 
 from martlake.functions.numeric import exact_sum
 from martlake.operators import (
+    audience,
     baskets,
     changes,
     dashboard,
+    keywords,
     kpis,
     leakage,
     narrate,
     operations,
+    people,
     profiling,
     propensity,
     quality,
     retrieval,
     returned_items,
     risk,
+    shifts,
     star,
 )
 from martlake.plans.incremental import add_batch
@@ -582,3 +586,40 @@ def return_propensity(spark: SparkSession, data_dir: str, since: str = "2025-07-
     """The chance of a return for every order purchased from ``since`` on, learnt from all earlier orders."""
     m = model_of(spark, data_dir)
     return propensity.return_propensity(m.silver("orders"), m.silver("returns"), m.silver("transactions"), since)
+
+
+# ------------------------------------------------------------------ customers over time, and keyword search
+
+def match_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One id per person for customers known under several ids."""
+    return people.match_customers(model_of(spark, data_dir).silver("customers"))
+
+
+def sales_by_segment_at_sale(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly sales by the customers' segment and region at the sale, and by today's."""
+    m = model_of(spark, data_dir)
+    return changes.sales_by_segment_at_sale(m.silver("transactions"), m.silver("orders"),
+                                            materialize(changes.customer_history(m.silver("customers"))))
+
+
+def active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct customers and orders of the last twelve months, per month and region, from one stored summary each."""
+    summaries = audience.activity_summaries(model_of(spark, data_dir).fact_sales)
+    return audience.active_customers(write_snapshot(summaries, table_path(spark, GOLD, "activity_summaries")))
+
+
+def customer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many customers won in each month still buy in later months, and what they spend."""
+    return audience.customer_retention(model_of(spark, data_dir).fact_sales)
+
+
+def keyword_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twelve products and vendors whose words best match each user question."""
+    m = model_of(spark, data_dir)
+    return keywords.keyword_search(user_questions(spark, data_dir), keywords.keyword_index(m.silver("products"), m.silver("vendors")))
+
+
+def level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lasting shifts in the shares of sales per region and product, and in the shares of rejected rows per feed."""
+    m = model_of(spark, data_dir)
+    return shifts.level_shifts(m.fact_sales, {entity: staged.rows for entity, staged in m.staged.items()})
