@@ -81,7 +81,8 @@ class LanguageModel:
     pair_weights: dict[tuple[str, str], object] = field(default_factory=dict)
 
     @staticmethod
-    def fit(texts: list[str], languages: list[str]) -> LanguageModel:
+    def fit(x, languages: list[str]) -> LanguageModel:
+        """Fit on one row of features and one language per example."""
         import numpy as np
 
         family_of = {code: name for name, codes in FAMILIES.items() for code in codes}
@@ -89,9 +90,7 @@ class LanguageModel:
         for language in sorted(set(languages)):
             found.setdefault(family_of.get(language, language), []).append(language)
         model = LanguageModel(list(found.values()))
-        # Besides each whole text, a short passage of it, since short texts are to be recognised too.
-        passages = [t[len(t) // 3:len(t) // 3 + 60] for t in texts]
-        x, spoken = features(texts + passages), np.array(languages * 2, dtype=object)
+        spoken = np.array(languages, dtype=object)
         if len(model.families) > 1:
             model.family_weights = np.stack([fit_machine(x, np.isin(spoken, f)) for f in model.families])
         for family in model.families:
@@ -134,20 +133,46 @@ class LanguageModel:
         return names.tolist(), sure.astype(float).tolist()
 
 
-def fit_languages(docs: DataFrame, rows_per_language: int = 300, languages: int = 200) -> LanguageModel:
-    """Fit on the ``text`` and ``lang`` of a bounded sample: so many rows of each of so many most frequent languages.
+def examples(texts: pd.Series) -> pd.Series:
+    """The features of each text and of a short passage of it, since short texts are to be recognised too.
 
-    Rows of the evaluation fold, of unknown language and without letters are
-    left out. The rows are those with the smallest hash of their key.
+    Only those other than 0 are kept: their places and their values.
     """
+    import numpy as np
+
+    def sparse(row) -> dict[str, bytes]:
+        at = np.flatnonzero(row)
+        return {"at": at.astype(np.uint16).tobytes(), "weight": row[at].tobytes()}
+
+    return pd.Series([[sparse(row) for row in features([t, t[len(t) // 3:len(t) // 3 + 60]])] for t in texts])
+
+
+def fit_languages(docs: DataFrame, rows_per_language: int = 300, rows: int = 12000) -> LanguageModel:
+    """Fit on the ``text`` and ``lang`` of a bounded sample: so many rows of each language, and about so many in all.
+
+    Every language is learnt; if there are very many, each from fewer rows. Rows
+    of the evaluation fold, of unknown language and without letters are left
+    out. The rows are those with the smallest hash of their key. Their features
+    are computed where the texts are, so no text is collected.
+    """
+    import numpy as np
+
     known = docs.filter(~held_out(F.col("doc_id")) & F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    top = [r["lang"] for r in known.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(languages).collect()]
+    languages = known.select(F.count_distinct("lang")).first()[0]
+    share = max(2, min(rows_per_language, rows // max(1, languages)))
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    keys = (known.filter(F.col("lang").isin(top)).select("doc_id", "lang")
-            .withColumn("n", F.row_number().over(order)).filter(F.col("n") <= rows_per_language).select("doc_id"))
-    rows = known.select("doc_id", "text", "lang").join(F.broadcast(keys.distinct()), "doc_id", "left_semi")
-    sample = rows.orderBy("doc_id", "lang", "text").limit(rows_per_language * max(1, len(top))).toPandas()
-    return LanguageModel.fit(sample["text"].tolist(), sample["lang"].tolist())
+    keys = (known.select("doc_id", "lang").withColumn("n", F.row_number().over(order)).filter(F.col("n") <= share)
+            .select("doc_id", "lang").distinct())
+    sample = (known.select("doc_id", "text", "lang").join(F.broadcast(keys), ["doc_id", "lang"], "left_semi")
+              .groupBy("doc_id", "lang").agg(F.min("text").alias("text")))
+    ship_code_with_tasks(__name__)
+    described = F.pandas_udf(examples, "array<struct<at: binary, weight: binary>>")
+    found = sample.select("doc_id", "lang", described("text").alias("examples")).orderBy("doc_id", "lang").collect()
+    x = np.zeros((2 * len(found), FEATURES), np.float32)
+    for i, row in enumerate(found):
+        for half, example in enumerate(row["examples"]):
+            x[i + half * len(found), np.frombuffer(example["at"], np.uint16)] = np.frombuffer(example["weight"], np.float32)
+    return LanguageModel.fit(x, [row["lang"] for row in found] * 2)
 
 
 def language_of(text: Column, model: LanguageModel) -> Column:

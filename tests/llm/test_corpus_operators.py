@@ -158,6 +158,13 @@ def test_languages_of_held_out_texts(documents):
     assert language.identify_languages(documents.limit(0)).isEmpty()
 
 
+def test_every_language_is_learnt_from_a_bounded_sample(spark):
+    rows = [(i, f"w{chr(97 + i % 26)}{chr(97 + i % 26)}x " * (1 + i % 7), f"l{i % 26:02}") for i in range(390)]
+    rows += [(7, "again the same key " * i, "l07") for i in range(50)]  # one key repeated
+    model = language.fit_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"), rows=60)
+    assert sorted(code for family in model.families for code in family) == sorted({r[2] for r in rows})
+
+
 def test_toxic_words_are_learnt_and_seen_through_disguises(spark):
     draw = random.Random(5)
     rows = []
