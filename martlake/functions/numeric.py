@@ -18,17 +18,23 @@ def round_half_up(c: str | Column, digits: int = 2) -> Column:
     """
     scale = float(10**digits)
     x = _col(c)
-    return (F.floor(x * F.lit(scale) + F.lit(0.5)) / F.lit(scale)).cast("double")
+    rounded = (F.floor(x * F.lit(scale) + F.lit(0.5)) / F.lit(scale)).cast("double")
+    # A larger double has no such decimals, and may not fit the integer that ``floor`` returns.
+    return F.when(F.abs(x) < 2.0**53 / scale, rounded).otherwise(x.cast("double"))
 
 
 def exact_sum(c: str | Column) -> Column:
     """Sum of a double column whose result does not depend on row order.
 
-    Values are summed as ``DECIMAL(38, 9)`` and cast back to double, so the
-    total is the same however the rows are partitioned and combined.
-    NaN cannot be represented as a decimal and drops out of the sum.
+    Values are summed as ``DECIMAL(38, 9)``, so the total is the same however
+    the rows are partitioned and combined. What such a decimal cannot hold, as
+    further digits, huge and infinite values, is summed as double and added.
+    NULL and NaN are skipped; without any other value the sum is NULL.
     """
-    return F.sum(_col(c).try_cast("decimal(38,9)")).cast("double")
+    x = _col(c).cast("double")
+    exact = F.when(F.abs(x) < 1e18, _col(c).try_cast("decimal(38,9)"))
+    rest = F.when(~F.isnan(x), x - F.coalesce(exact.cast("double"), F.lit(0.0)))
+    return F.sum(rest) + F.coalesce(F.sum(exact).cast("double"), F.lit(0.0))
 
 
 def safe_ratio(num: str | Column, den: str | Column) -> Column:

@@ -15,12 +15,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from martlake.functions.numeric import round_half_up
+from martlake.functions.numeric import exact_sum, round_half_up
 from martlake.functions.vocab import region_name_of_key
 from martlake.session import materialize
 
-EXACT = "decimal(38,9)"
-
 
 @dataclass(frozen=True)
 class SliceFilter:
@@ -55,12 +53,8 @@ def _filter(regions: Sequence[str] = (), segments: Sequence[str] = ()) -> SliceF
     return SliceFilter(tuple(regions), tuple(segments))
 
 
-def _sum(c: str):
-    return F.sum(F.col(c).try_cast(EXACT)).cast("double")
-
-
 def _sum0(c: str):
-    return F.coalesce(_sum(c), F.lit(0.0))
+    return F.coalesce(exact_sum(c), F.lit(0.0))
 
 
 def with_region_name(df: DataFrame) -> DataFrame:
@@ -93,11 +87,11 @@ def headline_kpis(sliced: DataFrame) -> DataFrame:
         _sum0("sales_amount").alias("total_revenue"),
         _sum0("profit").alias("total_profit"),
         F.count_distinct("order_id").cast("bigint").alias("total_orders"),
-        F.coalesce(F.sum(F.col("quantity").try_cast(EXACT)), F.lit(0)).alias("_qty"),
+        _sum0("quantity").alias("_qty"),
     )
     return g.select(
         "total_revenue", "total_profit", "total_orders",
-        F.col("_qty").cast("bigint").alias("total_quantity"),
+        F.col("_qty").try_cast("bigint").alias("total_quantity"),
         F.when(F.col("total_revenue") > 0,
                round_half_up(F.lit(100.0) * F.col("total_profit") / F.col("total_revenue"), 1))
         .otherwise(F.lit(0.0)).alias("profit_margin_pct"),
@@ -129,11 +123,11 @@ def monthly_trend(sliced: DataFrame) -> DataFrame:
     """Sales, profit and distinct orders per month, ascending."""
     per_order = (sliced.filter(F.col("year_month").isNotNull())
                  .groupBy("year_month", "order_id")
-                 .agg(F.sum(F.col("sales_amount").try_cast(EXACT)).alias("s"),
-                      F.sum(F.col("profit").try_cast(EXACT)).alias("p")))
+                 .agg(exact_sum("sales_amount").alias("s"),
+                      exact_sum("profit").alias("p")))
     g = per_order.groupBy("year_month").agg(
-        F.coalesce(F.sum("s").cast("double"), F.lit(0.0)).alias("s"),
-        F.coalesce(F.sum("p").cast("double"), F.lit(0.0)).alias("p"),
+        F.coalesce(exact_sum("s"), F.lit(0.0)).alias("s"),
+        F.coalesce(exact_sum("p"), F.lit(0.0)).alias("p"),
         F.count("order_id").cast("bigint").alias("order_count"),
     )
     return g.select("year_month", round_half_up("s", 2).alias("total_sales"),
@@ -152,9 +146,9 @@ def return_status_breakdown(returns: DataFrame) -> DataFrame:
     """Refund total, return count and distinct orders per return status, by refund total descending."""
     per_order = (returns.filter(F.col("return_status").isNotNull())
                  .groupBy("return_status", "order_id")
-                 .agg(F.count(F.lit(1)).alias("c"), F.sum(F.col("refund_amount").try_cast(EXACT)).alias("r")))
+                 .agg(F.count(F.lit(1)).alias("c"), exact_sum("refund_amount").alias("r")))
     g = per_order.groupBy("return_status").agg(
-        F.coalesce(F.sum("r").cast("double"), F.lit(0.0)).alias("_r"),
+        F.coalesce(exact_sum("r"), F.lit(0.0)).alias("_r"),
         F.sum("c").cast("bigint").alias("return_count"),
         F.count("order_id").cast("bigint").alias("distinct_orders"),
     )
@@ -190,11 +184,11 @@ def vendor_performance(sliced: DataFrame, vendors: DataFrame, n: int = 10) -> Da
     is between two small tables and a vendor listed twice still doubles its rows.
     """
     per_vendor = sliced.groupBy("vendor_id").agg(
-        F.sum(F.col("sales_amount").try_cast(EXACT)).alias("s"),
-        F.sum(F.coalesce(F.col("profit"), F.lit(0.0)).try_cast(EXACT)).alias("p"),
+        exact_sum("sales_amount").alias("s"),
+        exact_sum(F.coalesce(F.col("profit"), F.lit(0.0))).alias("p"),
     )
     named = per_vendor.join(vendors.select("vendor_id", "vendor_name"), "vendor_id", "inner")
-    g = named.groupBy("vendor_name").agg(F.sum("s").cast("double").alias("s"), F.sum("p").cast("double").alias("p"))
+    g = named.groupBy("vendor_name").agg(exact_sum("s").alias("s"), exact_sum("p").alias("p"))
     gross = round_half_up(F.coalesce(F.col("s"), F.lit(0.0)), 2)
     return (g.select(
         "vendor_name",

@@ -19,16 +19,15 @@ from martlake.functions.numeric import exact_sum, safe_ratio
 from martlake.functions.vocab import region_name_of_key
 
 MEASURES = (("sales_amount", "total_sales"), ("profit", "total_profit"), ("quantity", "total_quantity"))
-EXACT = "decimal(38,9)"
 
 
 def revenue_rollup(sales: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Sums of sales, profit and quantity (NULL when all NULL) and distinct orders per ``keys``."""
     per_order = sales.groupBy(*keys, "order_id").agg(
-        *[F.sum(F.col(src).try_cast(EXACT)).alias(dst) for src, dst in MEASURES]
+        *[exact_sum(src).alias(dst) for src, dst in MEASURES]
     )
     return per_order.groupBy(*keys).agg(
-        *[F.sum(dst).cast("double").alias(dst) for _, dst in MEASURES],
+        *[exact_sum(dst).alias(dst) for _, dst in MEASURES],
         F.count("order_id").cast("bigint").alias("order_count"),
     )
 
@@ -52,14 +51,14 @@ def customer_return_summary(returns: DataFrame) -> DataFrame:
     """Per customer and region: number of returns, total and mean refund (NULLs skipped)."""
     g = returns.groupBy("customer_id", "region_key").agg(
         F.count(F.lit(1)).cast("bigint").alias("return_count"),
-        F.sum(F.col("refund_amount").try_cast(EXACT)).alias("_refund_sum"),
+        exact_sum("refund_amount").alias("_refund_sum"),
         F.count("refund_amount").alias("_refund_n"),
     )
     return g.select(
         "customer_id", "region_key", region_name_of_key("region_key").alias("region_name"),
         "return_count",
-        F.col("_refund_sum").cast("double").alias("total_refund_amount"),
-        F.when(F.col("_refund_n") > 0, (F.col("_refund_sum") / F.col("_refund_n")).cast("double"))
+        F.col("_refund_sum").alias("total_refund_amount"),
+        F.when(F.col("_refund_n") > 0, F.col("_refund_sum") / F.col("_refund_n"))
         .alias("avg_refund_amount"),
     )
 

@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from martlake.functions.numeric import exact_sum
 from martlake.operators import marts, star
 from martlake.operators.quality import ENTITIES
 from martlake.plans.model import RetailModel
@@ -166,8 +167,7 @@ def add_batch(spark: SparkSession, bronze: Mapping[str, DataFrame], root: str, b
     replace(store({
         "monthly_revenue_by_region": marts.monthly_revenue_by_region(lines),
         "product_region_monthly": marts.product_region_monthly(lines),
-        "vendor_sales": lines.groupBy(MONTH, "vendor_id").agg(
-            F.sum(F.col("sales_amount").try_cast(marts.EXACT)).cast(marts.EXACT).alias("sales_amount")),
+        "vendor_sales": lines.groupBy(MONTH, "vendor_id").agg(exact_sum("sales_amount").alias("sales_amount")),
     }, monthly=True))
     returns = gold.table("fact_return")
     replace(store({

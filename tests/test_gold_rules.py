@@ -7,6 +7,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
+from martlake.functions.numeric import exact_sum, round_half_up
 from martlake.operators import dashboard, kpis, marts, narrate, risk, star
 from martlake.plans import jobs
 from martlake.plans.model import RetailModel
@@ -200,3 +201,14 @@ def test_stored_gold_gives_the_same_measures(spark, small_dir):
     assert stored == jobs.headline_kpis(spark, small_dir).collect()
     assert gold["fact_sales"].filter("year_month = '2024-03'").count() == \
         jobs.fact_sales(spark, small_dir).filter("year_month = '2024-03'").count()
+
+
+@pytest.mark.parametrize("amounts, total", [
+    ([0.1] * 10, 1.0), ([1e30, 1.5, -1e30], 1.5), ([1e-12, 1e-12], 2e-12), ([float("inf"), 1.0], float("inf")),
+    ([float("nan"), None, 2.0], 2.0), ([float("nan"), None], None)])
+def test_no_amount_leaves_a_sum_silently(spark, amounts, total):
+    sales = spark.createDataFrame([("2024-01", 1, f"O{i % 2}", a, a, 1.0) for i, a in enumerate(amounts)],
+                                  "year_month string, region_key int, order_id string, sales_amount double, profit double, quantity double")
+    assert sales.select(exact_sum("sales_amount")).first()[0] == total
+    assert marts.monthly_revenue_by_region(sales).first().total_sales == total
+    assert sales.select(round_half_up(exact_sum("sales_amount"), 15)).first()[0] == total
