@@ -310,10 +310,13 @@ def find_collocations(docs: DataFrame, least: int = 10, longest: int = 3, share:
     # Products of three counts pass 64 bits, so they are decimals.
     score = ("transform(ls, (l, i) -> struct(cast(1000000 as decimal(7, 0)) * cast(a as decimal(15, 0)) * cast(a as decimal(15, 0)) "
              "div (cast(l as decimal(15, 0)) * cast(rs[i] as decimal(15, 0))) as score, i as cut, l as l, rs[i] as r))")
-    order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    return (found.withColumn("lowest", F.array_min(F.expr(score))).select("lang", "phrase", "a", "lowest.*")
-            .withColumn("rank", F.row_number().over(order).cast("long")).filter(F.col("rank") <= top)
-            .join(F.broadcast(every.groupBy("lang").agg(F.sum("n").alias("n"))), "lang")
+    ranked = (found.withColumn("lowest", F.array_min(F.expr(score))).select("lang", "phrase", "a", "lowest.*")
+              .withColumn("some", F.pmod(F.spark_partition_id(), F.lit(16))))
+    # The best of some tasks first, then the best of all, so that no task receives rows from every other.
+    for keys in (("lang", "some"), ("lang",)):
+        order = Window.partitionBy(*keys).orderBy(F.desc("score"), F.desc("a"), "phrase")
+        ranked = ranked.withColumn("rank", F.row_number().over(order).cast("long")).filter(F.col("rank") <= top)
+    return (ranked.join(F.broadcast(every.groupBy("lang").agg(F.sum("n").alias("n"))), "lang")
             .select("lang", "rank", "phrase", "a", "l", "r", "n", "score"))
 
 
