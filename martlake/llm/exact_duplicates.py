@@ -12,7 +12,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martlake.llm.common import stored
+from martlake.llm.common import stored, without
 
 # A chunk ends with the first sentence that ends after its least length, or at its greatest length.
 CHUNK = r"(?s).{1500,12000}?[.!?] |.{1,12000}"
@@ -69,6 +69,9 @@ def find_copies(docs: DataFrame, digest: Callable[[Column], Column] = digest_of)
 
 
 def drop_copies(docs: DataFrame) -> DataFrame:
-    """One document of each group of equal texts, with all its columns."""
-    dropped = find_copies(docs).filter(~F.col("kept")).select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti")
+    """One row of each group of equal texts, with all its columns.
+
+    The smallest ``doc_id`` stays. Rows that repeat a ``doc_id`` or have none
+    are rows like any other; a null text is empty.
+    """
+    return without(docs, lambda texts: find_copies(texts).filter(~F.col("kept")).select("doc_id"))

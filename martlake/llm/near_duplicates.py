@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from martlake.llm.common import stored
+from martlake.llm.common import stored, without
 from martlake.session import ship_code_with_tasks
 
 SIMILARITY, RECALL = 0.8, 0.999
@@ -403,8 +403,15 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, recall: flo
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
-    """One document of each class of near duplicates, the one with the smallest key, with all its columns."""
-    rows, first, roots, _ = classified(docs, SIMILARITY, RECALL)
-    classes = first.join(roots, F.col("first") == F.col("node"), "left").select("words", F.coalesce("root", "first").alias("class_id"))
-    dropped = rows.join(classes, "words").filter("class_id != doc_id").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti")
+    """One row of each class of near duplicates, the one with the smallest ``doc_id``, with all its columns.
+
+    Rows that repeat a ``doc_id`` or have none are rows like any other. Texts
+    without words all stay.
+    """
+
+    def others(texts: DataFrame) -> DataFrame:
+        rows, first, roots, _ = classified(texts, SIMILARITY, RECALL)
+        classes = first.join(roots, F.col("first") == F.col("node"), "left").select("words", F.coalesce("root", "first").alias("class_id"))
+        return rows.join(classes, "words").filter("class_id != doc_id").select("doc_id")
+
+    return without(docs, others)
