@@ -9,8 +9,9 @@ shuffles: the silver layer is a pure map over bronze partitions.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -515,6 +516,14 @@ def quality_run_summary(clean: dict[str, DataFrame], quarantine: dict[str, DataF
             .select("entity", "accepted_count", "rejected_count", _run_time(evaluated_at).alias("evaluated_at")))
 
 
+def staged_run_summary(staged: Mapping[str, Staged], evaluated_at: Column | None = None) -> DataFrame:
+    """The same summary of rows that are not stored yet; each feed is read once for both counts."""
+    passes = F.col("failure_reasons") == ""
+    parts = [staged[e].rows.agg(F.count_if(passes).alias("accepted_count"), F.count_if(~passes).alias("rejected_count"))
+             .select(F.lit(e).alias("entity"), "*", _run_time(evaluated_at).alias("evaluated_at")) for e in ENTITIES]
+    return reduce(DataFrame.unionByName, parts)
+
+
 def strict_quantity_impact(strict: Staged) -> DataFrame:
     """Per landed file, the order lines and sales that only the strict quantity rule rejects.
 

@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 
 from martlake.functions.numeric import plain_decimal_text
 from martlake.operators.quality import col_or_null
-from martlake.session import ship_code_with_tasks
+from martlake.session import materialize, ship_code_with_tasks
 
 Encoder = Callable[[str], Sequence[float]]
 
@@ -141,13 +141,16 @@ def embedding_udf(encoder: Encoder):
 
 
 def spread_for_python(df: DataFrame, per_core: int = 2) -> DataFrame:
-    """Spread rows evenly over ``per_core`` partitions per core before a Python stage.
+    """Spread rows evenly before a Python stage: as many partitions as shuffles have, at least ``per_core`` per core.
 
     Adaptive execution sizes partitions by bytes, so a small but CPU-heavy
     input (texts to encode) may arrive in a few partitions; encoding then runs
-    on a few cores. A round-robin repartition restores full parallelism.
+    on a few cores. For a large corpus, ``spark.sql.shuffle.partitions`` keeps
+    each partition small.
     """
-    return df.repartition(df.sparkSession.sparkContext.defaultParallelism * per_core)
+    spark = df.sparkSession
+    shuffles = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(max(shuffles, spark.sparkContext.defaultParallelism * per_core))
 
 
 def with_embedding(df: DataFrame, text: str | Column, encoder: Encoder | None = None,
@@ -168,47 +171,27 @@ def embed_documents(docs: DataFrame, questions: DataFrame, encoder: Encoder | No
 
 # ------------------------------------------------------------------ exact top-k
 
-CANDIDATE_SCHEMA = T.StructType([
-    T.StructField("question_id", T.LongType()),
-    T.StructField("doc_id", T.StringType()),
-    T.StructField("doc_type", T.StringType()),
-    T.StructField("text", T.StringType()),
-    T.StructField("score", T.DoubleType()),
-])
+CANDIDATES = "question_id long, row long, score double"
 
 
 def _block_top_k(k: int, chunk: int = 256):
     """Per block pair: score all question-document pairs in float64 and keep each question's local top k."""
 
     def run(q: pd.DataFrame, d: pd.DataFrame) -> pd.DataFrame:
+        found = [pd.DataFrame({"question_id": np.zeros(0, np.int64), "row": np.zeros(0, np.int64), "score": np.zeros(0)})]
         if q.empty or d.empty:
-            return pd.DataFrame({f.name: pd.Series(dtype=object) for f in CANDIDATE_SCHEMA.fields})
+            return found[0]
         qv = np.stack([np.asarray(v, dtype=np.float64) for v in q["embedding"]])
         dv = np.stack([np.asarray(v, dtype=np.float64) for v in d["embedding"]])
-        doc_ids = d["doc_id"].to_numpy(dtype=object)
-        doc_types = d["doc_type"].to_numpy(dtype=object)
-        texts = d["text"].to_numpy(dtype=object)
-        qids = q["question_id"].to_numpy()
-        n_docs = len(d)
-        out_q, out_i, out_s = [], [], []
+        rows, questions = d["row"].to_numpy(), q["question_id"].to_numpy()
         for start in range(0, len(qv), chunk):
-            scores = qv[start:start + chunk] @ dv.T
-            for row_no, row in enumerate(scores):
-                if n_docs > k:
-                    threshold = np.partition(row, n_docs - k)[n_docs - k]
-                    cand = np.flatnonzero(row >= threshold)
-                else:
-                    cand = np.arange(n_docs)
-                best = sorted(cand, key=lambda j: (-row[j], doc_ids[j] or "", texts[j] or ""))[:k]
-                out_q.extend([qids[start + row_no]] * len(best))
-                out_i.extend(best)
-                out_s.extend(row[best])
-        idx = np.asarray(out_i, dtype=np.int64)
-        return pd.DataFrame({
-            "question_id": np.asarray(out_q, dtype=np.int64),
-            "doc_id": doc_ids[idx], "doc_type": doc_types[idx], "text": texts[idx],
-            "score": np.asarray(out_s, dtype=np.float64),
-        })
+            for question, scores in zip(questions[start:start + chunk], qv[start:start + chunk] @ dv.T):
+                best = np.arange(len(rows))
+                if len(rows) > k:  # ties with the k-th best score stay in until they are ordered
+                    best = np.flatnonzero(scores >= np.partition(scores, len(rows) - k)[len(rows) - k])
+                best = best[np.lexsort((rows[best], -scores[best]))][:k]
+                found.append(pd.DataFrame({"question_id": question, "row": rows[best], "score": scores[best]}))
+        return pd.concat(found)
 
     return run
 
@@ -220,7 +203,13 @@ def retrieve_candidates(questions: DataFrame, docs: DataFrame, k: int = 12,
     ``questions``: question_id, embedding. ``docs``: doc_id, doc_type, text,
     embedding. Ties are broken by doc_id, then text. Block sizes bound the
     memory of one task; their counts are derived from the row counts.
+
+    Documents are stored once in the order that breaks ties, and numbered in
+    it. Only numbers and vectors meet the questions; texts join the hits.
     """
+    place = F.monotonically_increasing_id()
+    docs = materialize(docs.select("doc_id", "doc_type", "text", "embedding").withColumn("row", place)
+                       .sort("doc_id", "text", "row").withColumn("row", place))
     n_q = questions.count()
     n_d = docs.count()
     qb = max(1, math.ceil(n_q / questions_per_block))
@@ -228,14 +217,14 @@ def retrieve_candidates(questions: DataFrame, docs: DataFrame, k: int = 12,
     q = (questions.select("question_id", "embedding")
          .withColumn("qblock", F.pmod(F.xxhash64("question_id"), F.lit(qb)))
          .withColumn("dblock", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(db - 1).cast("long")))))
-    d = (docs.select("doc_id", "doc_type", "text", "embedding")
-         .withColumn("dblock", F.pmod(F.xxhash64("doc_id", "doc_type", "text"), F.lit(db)))
+    d = (docs.select("row", "embedding")
+         .withColumn("dblock", F.pmod(F.xxhash64("row"), F.lit(db)))
          .withColumn("qblock", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(qb - 1).cast("long")))))
     cand = (q.groupBy("qblock", "dblock").cogroup(d.groupBy("qblock", "dblock"))
-            .applyInPandas(_block_top_k(k), CANDIDATE_SCHEMA))
-    w = Window.partitionBy("question_id").orderBy(F.col("score").desc(), F.col("doc_id").asc(),
-                                                  F.col("text").asc())
-    return cand.withColumn("rank", F.row_number().over(w).cast("int")).filter(F.col("rank") <= k)
+            .applyInPandas(_block_top_k(k), CANDIDATES))
+    w = Window.partitionBy("question_id").orderBy(F.col("score").desc(), "row")
+    best = cand.withColumn("rank", F.row_number().over(w).cast("int")).filter(F.col("rank") <= k)
+    return best.join(docs.drop("embedding"), "row").select("question_id", "doc_id", "doc_type", "text", "score", "rank")
 
 
 def retrieve_top_k(questions: DataFrame, docs: DataFrame, k: int = 12, **blocks) -> DataFrame:

@@ -127,31 +127,24 @@ def returns_of_orders(returns: DataFrame, orders: DataFrame) -> DataFrame:
 
 
 def fact_orphan_counts(transactions: DataFrame, returns: DataFrame, orders: DataFrame,
-                       customers: DataFrame, sales: DataFrame, fact_returns: DataFrame) -> DataFrame:
+                       customers: DataFrame) -> DataFrame:
     """Clean lines and claims the fact joins drop: no such order, or an order with no known customer.
 
-    Each order id is first reduced to one row saying whether any of its order
-    rows has a known customer, so the line table is joined once, without fan-out.
+    Each order id is first reduced to one row with the number of fact rows that
+    a line of it gives, so lines are joined once, without fan-out, and no fact is built.
     """
-    known = customers.select("customer_id").distinct().withColumn("_known", F.lit(True))
-    order_status = (orders.select("order_id", "customer_id")
-                    .join(known, "customer_id", "left")
-                    .groupBy("order_id")
-                    .agg(F.max(F.coalesce("_known", F.lit(False))).alias("has_customer")))
-
-    def counts(rows: DataFrame, source: str, joined: DataFrame) -> DataFrame:
-        tagged = rows.select("order_id").join(order_status, "order_id", "left").select(
-            F.lit(1).alias("clean_rows"),
-            F.col("has_customer").isNull().cast("int").alias("no_order"),
-            (F.col("has_customer") == F.lit(False)).cast("int").alias("no_customer"),
-            F.lit(0).alias("joined_rows"),
-        )
-        fact_rows = joined.select(F.lit(0).alias("clean_rows"), F.lit(0).alias("no_order"),
-                                  F.lit(0).alias("no_customer"), F.lit(1).alias("joined_rows"))
-        measures = ("clean_rows", "no_order", "no_customer", "joined_rows")
-        return tagged.unionByName(fact_rows).agg(
-            *[F.coalesce(F.sum(F.coalesce(F.col(x), F.lit(0))), F.lit(0)).cast("bigint").alias(x)
-              for x in measures]
-        ).select(F.lit(source).alias("source"), *measures)
-
-    return counts(transactions, "transactions", sales).unionByName(counts(returns, "returns", fact_returns))
+    known = customers.groupBy("customer_id").agg(F.count(F.lit(1)).alias("_known"))
+    matches = (orders.select("order_id", "customer_id")
+               .join(known, "customer_id", "left")
+               .groupBy("order_id")
+               .agg(F.sum(F.coalesce("_known", F.lit(0))).alias("matches")))
+
+    def counts(rows: DataFrame, source: str) -> DataFrame:
+        return rows.select("order_id").join(matches, "order_id", "left").agg(
+            F.count(F.lit(1)).alias("clean_rows"),
+            F.count_if(F.col("matches").isNull()).alias("no_order"),
+            F.count_if(F.col("matches") == 0).alias("no_customer"),
+            F.coalesce(F.sum("matches"), F.lit(0)).cast("bigint").alias("joined_rows"),
+        ).select(F.lit(source).alias("source"), "*")
+
+    return counts(transactions, "transactions").unionByName(counts(returns, "returns"))

@@ -116,7 +116,7 @@ def expectation_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted and rejected counts per entity of one silver evaluation."""
     m = model_of(spark, data_dir)
-    summary = quality.quality_run_summary(m.clean, m.quarantine, m.run_ts)
+    summary = quality.staged_run_summary(m.staged, m.run_ts)
     return write_snapshot(summary, table_path(spark, SILVER, "quality_run_summary"))
 
 
@@ -185,7 +185,7 @@ def fact_orphan_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines and claims dropped by the fact joins, by reason."""
     m = model_of(spark, data_dir)
     return star.fact_orphan_counts(m.silver("transactions"), m.silver("returns"), m.silver("orders"),
-                                   m.silver("customers"), m.fact_sales, m.fact_return)
+                                   m.silver("customers"))
 
 
 def monthly_revenue_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -399,7 +399,7 @@ def embed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def _hits(spark: SparkSession, data_dir: str, encoder=None) -> tuple[DataFrame, DataFrame]:
     """Embedded questions and their exact top-12 hits, with the embeddings stored once."""
     questions = user_questions(spark, data_dir)
-    docs = materialize(retrieval.with_embedding(_corpus(model_of(spark, data_dir)), "text", encoder))
+    docs = retrieval.with_embedding(_corpus(model_of(spark, data_dir)), "text", encoder)
     qv = materialize(retrieval.with_embedding(questions.select("question_id", "question"),
                                               F.coalesce(F.col("question"), F.lit("")), encoder))
     return qv, retrieval.retrieve_candidates(qv, docs, k=12)

@@ -77,7 +77,6 @@ def read_header(spark: SparkSession, path: str, max_bytes: int = 1 << 20) -> tup
 
 CSV_OPTIONS = {
     "header": "true",
-    "multiLine": "true",
     "escape": '"',
     "quote": '"',
     "mode": "PERMISSIVE",
@@ -93,19 +92,41 @@ def read_headers(spark: SparkSession, paths: Sequence[str], parallel: int = 16)
         return list(pool.map(lambda p: read_header(spark, p), paths))
 
 
+def _one_record_per_line(spark: SparkSession, path: str) -> bool:
+    """Whether every line of a file has its quotes in pairs, so that no quoted value holds a line break."""
+    return spark.read.text(path).filter(F.regexp_count("value", F.lit('"')) % 2 == 1).isEmpty()
+
+
+def splittable(spark: SparkSession, paths: Sequence[str], parallel: int = 16) -> list[bool]:
+    """Which CSV files several tasks can read: those larger than one task's share that keep records on one line.
+
+    Small files are not looked into, since one task reads them anyway.
+    """
+    share = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+
+    def check(path: str) -> bool:
+        p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        return fs.getFileStatus(p).getLen() > share and _one_record_per_line(spark, path)
+
+    with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(paths)))) as pool:
+        return list(pool.map(check, paths))
+
+
 def read_csv_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """Headered CSV files as one frame of text columns, matched by name across files, with lineage.
 
     Files are grouped by header line (read concurrently, one line per file);
-    each group is one native CSV read.
+    each group is one native CSV read. Large files are read by several tasks,
+    unless a quoted value holds a line break.
     """
-    groups: dict[tuple[str, ...], list[str]] = {}
-    for p, header in zip(paths, read_headers(spark, paths)):
-        groups.setdefault(header, []).append(p)
+    groups: dict[tuple[tuple[str, ...], bool], list[str]] = {}
+    for p, header, split in zip(paths, read_headers(spark, paths), splittable(spark, paths)):
+        groups.setdefault((header, split), []).append(p)
     frames = []
-    for header, group in groups.items():
+    for (header, split), group in groups.items():
         schema = T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(len(header))])
-        df = add_lineage(spark.read.schema(schema).options(**CSV_OPTIONS).csv(list(group)))
+        df = add_lineage(spark.read.schema(schema).options(**CSV_OPTIONS).option("multiLine", not split).csv(group))
         frames.append(df.select(*[F.col(f"_c{i}").alias(name.strip()) for i, name in enumerate(header)],
                                 INGEST_TS, SOURCE_PATH))
     return merge_feeds(frames)

@@ -72,3 +72,24 @@ def test_csv_export_round_trip(spark):
     casted = back.selectExpr("year_month", "CAST(region_key AS INT)", "region_name", "CAST(total_sales AS DOUBLE)",
                              "CAST(order_count AS BIGINT)")
     assert sorted(map(tuple, casted.collect()), key=str) == sorted(map(tuple, df.collect()), key=str)
+
+
+def test_large_csv_files_are_read_by_several_tasks(spark, tmp_path):
+    """Records on one line each are split over tasks; a quoted line break keeps its file in one."""
+    from martlake.sources.files import read_csv_files
+
+    plain, broken = tmp_path / "plain file.csv", tmp_path / "broken.csv"
+    lines = [f'{i},"a ""quoted"", value {i}"' for i in range(5000)]
+    plain.write_text("\n".join(["id,note", *lines]) + "\n")
+    broken.write_text("\n".join(["id,note", *lines, '9999,"two\nlines"']) + "\n")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        whole = read_csv_files(spark, [str(plain)])
+        assert whole.rdd.getNumPartitions() > 3
+        rows = {(r.id, r.note) for r in whole.collect()}
+        assert rows == {(str(i), f'a "quoted", value {i}') for i in range(5000)}
+        both = read_csv_files(spark, [str(plain), str(broken)])
+        assert both.count() == 10001 and both.filter("id = '9999'").first().note == "two\nlines"
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
