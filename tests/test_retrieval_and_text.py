@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from martlake.operators import narrate, retrieval
+from martlake.session import ensure_checkpoint_dir
 
 
 def brute_force(q: np.ndarray, d: np.ndarray, ids: list[str], texts: list[str], k: int):
@@ -113,3 +117,20 @@ def test_python_stages_run_where_the_package_is_not_importable(tmp_path):
                          text=True, timeout=300)
     assert out.returncode == 0, out.stderr[-2000:]
     assert "Summary of the figures: hello there" in out.stdout and out.stdout.strip().endswith("2")
+
+
+def folder_bytes(path: str) -> int:
+    return sum(os.path.getsize(os.path.join(d, f)) for d, _, files in os.walk(path) for f in files)
+
+
+def test_search_stores_no_document_vectors(spark):
+    docs = spark.range(4000).select(F.concat(F.lit("d"), "id").alias("doc_id"), F.lit("product").alias("doc_type"),
+                                    F.concat(F.lit("chair "), "id").alias("text"))
+    questions = retrieval.with_embedding(spark.createDataFrame([(1, "chair 7"), (2, "CHAIR 7"), (3, "")], "question_id long, text string"), "text")
+    folder = ensure_checkpoint_dir(spark).removeprefix("file:")
+    before = folder_bytes(folder)
+    hits = retrieval.retrieve_candidates(questions, retrieval.with_embedding(docs, "text")).collect()
+    assert folder_bytes(folder) - before < 4000 * 256 * 4 / 10
+    ids = {q: [h.doc_id for h in sorted(hits, key=lambda h: h.rank) if h.question_id == q] for q in (1, 2, 3)}
+    assert ids[1] == ids[2] and ids[1][0] == "d7"
+    assert ids[3] == sorted(f"d{i}" for i in range(4000))[:12]  # all scores are zero, so the ids decide
