@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import zlib
 
 import numpy as np
 import pytest
@@ -134,3 +135,14 @@ def test_search_stores_no_document_vectors(spark):
     ids = {q: [h.doc_id for h in sorted(hits, key=lambda h: h.rank) if h.question_id == q] for q in (1, 2, 3)}
     assert ids[1] == ids[2] and ids[1][0] == "d7"
     assert ids[3] == sorted(f"d{i}" for i in range(4000))[:12]  # all scores are zero, so the ids decide
+
+
+def test_default_encoder_counts_words_and_pairs():
+    encoder = retrieval.HashingEncoder(dim=64)
+    expected = np.zeros((3, 64), dtype=np.float32)
+    for row, features in enumerate([["blue", "chair", "7", "blue chair", "chair 7"], [], ["é"]]):
+        for feature in features:
+            h = zlib.crc32(feature.encode())
+            expected[row, h % 64] += -1 if h >> 31 else 1
+    assert np.array_equal(encoder.many(["Blue chair_7", "", "É"]), expected)
+    assert np.array_equal(encoder("Blue chair_7"), expected[0])
