@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from martlake.functions.numeric import exact_sum, round_half_up
 from martlake.operators import dashboard, kpis, marts, narrate, risk, star
-from martlake.plans import jobs
+from martlake.plans import jobs, model
 from martlake.plans.model import RetailModel
 from martlake.sources.tables import read_bronze
 
@@ -212,3 +212,12 @@ def test_no_amount_leaves_a_sum_silently(spark, amounts, total):
     assert sales.select(exact_sum("sales_amount")).first()[0] == total
     assert marts.monthly_revenue_by_region(sales).first().total_sales == total
     assert sales.select(round_half_up(exact_sum("sales_amount"), 15)).first()[0] == total
+
+
+def test_many_order_lines_are_shared_by_many_tasks(spark, small_dir, monkeypatch):
+    expected = sorted(map(tuple, RetailModel(read_bronze(spark, small_dir)).product_region_monthly.collect()), key=str)
+    monkeypatch.setattr(model, "LINES_PER_TASK", 100)
+    m = RetailModel(read_bronze(spark, small_dir))
+    tasks = -(-m.bronze["transactions"].count() // 100)
+    assert m.fact_sales.rdd.getNumPartitions() == m.product_region_monthly.rdd.getNumPartitions() == tasks > 4
+    assert sorted(map(tuple, m.product_region_monthly.collect()), key=str) == expected
