@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from martlake.operators.baskets import shared_baskets
-from martlake.operators.propensity import order_features
+from martlake.operators.propensity import order_features, return_propensity
 from martlake.plans import jobs
 from martlake.plans.model import RetailModel
 from martlake.sources.tables import read_bronze
@@ -80,3 +80,22 @@ def test_leakage_adds_up_to_raw_lines_and_facts(spark, medium_dir):
     m = RetailModel(read_bronze(spark, medium_dir))
     facts = m.fact_sales.agg(F.count("*"), F.sum("sales_amount")).first()
     assert total[0] == m.bronze["transactions"].count() and total[1] == facts[0] and total[2] == pytest.approx(facts[1])
+
+
+def test_return_propensity_reads_the_orders_a_bounded_number_of_times(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(customer):
+        read.add(1)
+        return customer
+
+    stamp = F.to_timestamp(F.lit("2025-01-01 10:00:00")) + F.make_dt_interval(F.col("id").cast("int"))
+    orders = spark.range(300).select(
+        F.concat(F.lit("O"), "id").alias("order_id"), counted(F.concat(F.lit("C"), F.col("id") % 7)).alias("customer_id"),
+        stamp.alias("order_purchase_date"), stamp.alias("bronze_ingest_ts"), F.lit("VEN01").alias("vendor_id"), F.lit("Air").alias("ship_mode"))
+    returns = spark.range(0, 300, 3).select(F.concat(F.lit("O"), "id").alias("order_id"))
+    lines = spark.range(300).select(F.concat(F.lit("O"), "id").alias("order_id"), F.lit(5.0).alias("sales_amount"), F.lit(0.1).alias("discount"))
+    scored = return_propensity(orders, returns, lines, "2025-07-01 00:00:00")
+    assert scored.count() == len(scored.collect()) == 300 - 181
+    assert read.value <= 2 * 300
