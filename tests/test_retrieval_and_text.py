@@ -146,3 +146,15 @@ def test_default_encoder_counts_words_and_pairs():
             expected[row, h % 64] += -1 if h >> 31 else 1
     assert np.array_equal(encoder.many(["Blue chair_7", "", "É"]), expected)
     assert np.array_equal(encoder("Blue chair_7"), expected[0])
+
+
+def test_products_and_their_sales_are_joined_by_the_given_number_of_tasks(spark):
+    products = spark.createDataFrame([(f"P{i}", f"Chair {i}", "Furniture") for i in range(20)],
+                                     "product_id string, product_name string, category string")
+    sold = spark.createDataFrame([(f"P{i}", "East", f"2024-{m:02d}", 10.0, 1.0, 2.0, 1) for i in range(15) for m in (1, 2)],
+                                 "product_id string, region_name string, year_month string, total_sales double, "
+                                 "total_quantity double, total_profit double, order_count long")
+    docs = retrieval.product_documents(products, sold, tasks=7)
+    assert docs.rdd.getNumPartitions() == 7
+    assert sorted(docs.collect()) == sorted(retrieval.product_documents(products, sold).collect())
+    assert docs.count() == 35
