@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import os
 import zlib
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from martlake.operators import narrate, retrieval
+from martlake.plans import jobs
 from martlake.session import ensure_checkpoint_dir
 
 
@@ -148,6 +150,25 @@ def test_default_encoder_counts_words_and_pairs():
     assert np.array_equal(encoder("Blue chair_7"), expected[0])
 
 
+def test_document_texts_are_searched_where_they_are_made(spark, monkeypatch):
+    model = SimpleNamespace(
+        sales_tasks=0,
+        dim_product=spark.createDataFrame([("P1", "Chair", "Furniture"), ("P2", "Lamp", None)],
+                                          "product_id string, product_name string, category string"),
+        product_region_monthly=spark.createDataFrame([("P1", "East", "2024-01", 10.0, 1.0, 2.0, 1)],
+                                                     "product_id string, region_name string, year_month string, total_sales double, "
+                                                     "total_quantity double, total_profit double, order_count long"),
+        dim_vendor=spark.createDataFrame([("VEN01", "Acme")], "vendor_id string, vendor_name string"),
+        vendor_return_rate=spark.createDataFrame([("VEN01", 10.0, 1.0, 0.1)], "vendor_id string, vendor_gross_sales double, "
+                                                 "vendor_refunds double, refund_to_sales_ratio double"))
+    monkeypatch.setattr(jobs, "model_of", lambda *_: model)
+    monkeypatch.setattr(jobs, "user_questions", lambda *_: spark.createDataFrame([(1, "chair?")], "question_id long, question string"))
+    monkeypatch.setattr(retrieval, "retrieve_candidates", lambda questions, docs, k: docs)
+    _, docs = jobs._hits(spark, "")
+    assert sorted(d.doc_id for d in docs.collect()) == ["product::P1::East::2024-01", "product::P2::unknown::unknown", "vendor::VEN01"]
+    assert "RoundRobinPartitioning" not in docs._jdf.queryExecution().executedPlan().toString()  # texts are not dealt out over tasks
+
+
 def test_products_and_their_sales_are_joined_by_the_given_number_of_tasks(spark):
     products = spark.createDataFrame([(f"P{i}", f"Chair {i}", "Furniture") for i in range(20)],
                                      "product_id string, product_name string, category string")
