@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from martlake.functions.parsing import parse_date, parse_discount, parse_money, parse_utc_wallclock
 from martlake.functions.vocab import normalize_region, normalize_segment, normalize_ship_mode
 from martlake.operators import quality
+from martlake.plans import refresh
 
 UTC = dt.timezone.utc
 
@@ -200,3 +201,16 @@ def test_strict_quantity_rule(session):
     assert found["a"][1] == 1 and found["a"][3] == 20.0
     reasons = {r[0] for r in strict.quarantine().filter("quantity_raw is null").select("failure_reasons").collect()}
     assert reasons == {"null_quantity;non_positive_quantity_or_null"}
+
+
+def test_refreshes_test_the_rules_on_parsed_values(session):
+    lines = session.createDataFrame([("O1", "P1", "$1,200", "2", "card"), ("O2", "P1", "-5", "1", "card"), (None, "P2", "7", "?", None)],
+                                    "order_id string, product_id string, sales string, quantity string, payment_type string")
+    staged = quality.stage("transactions", lines)
+    once = refresh._parsed_once(staged)
+    for name in ("clean", "quarantine"):
+        plan = getattr(once, name)()._jdf.queryExecution().optimizedPlan().toString()
+        assert [line for line in plan.splitlines() if "Filter" in line and "failure_reasons" in line]
+        kept = [c for c in getattr(staged, name)().columns if not c.startswith("silver_")]
+        rows, expected = (sorted(map(str, getattr(s, name)().select(kept).collect())) for s in (once, staged))
+        assert rows == expected and rows
