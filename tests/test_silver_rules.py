@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from martlake.functions.parsing import parse_date, parse_discount, parse_money, parse_utc_wallclock
+from martlake.functions.parsing import parse_date, parse_discount, parse_money, parse_utc_wallclock, read_double
 from martlake.functions.vocab import normalize_region, normalize_segment, normalize_ship_mode
 from martlake.operators import quality
 from martlake.plans import refresh
@@ -203,6 +203,13 @@ def test_strict_quantity_rule(session):
     assert reasons == {"null_quantity;non_positive_quantity_or_null"}
 
 
+def test_numbers_that_only_programming_languages_read(session):
+    texts = ["12d", "12D ", "1e3f", "0x1p3", "0X1P3d", "1e3", " -.5 ", "inf", "x", None]
+    assert one_column(session, texts, read_double) == [None, None, None, None, None, 1000.0, -0.5, float("inf"), None, None]
+    assert one_column(session, ["$$5", "$", "1,,0", "$ 7", "", " $8,0 "], parse_money) == [None, None, 10.0, 7.0, None, 80.0]
+    assert one_column(session, ["%", "5%%", "1,0%"], parse_discount) == [None, None, None]
+
+
 def test_refreshes_test_the_rules_on_parsed_values(session):
     lines = session.createDataFrame([("O1", "P1", "$1,200", "2", "card"), ("O2", "P1", "-5", "1", "card"), (None, "P2", "7", "?", None)],
                                     "order_id string, product_id string, sales string, quantity string, payment_type string")
