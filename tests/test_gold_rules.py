@@ -221,3 +221,17 @@ def test_many_order_lines_are_shared_by_many_tasks(spark, small_dir, monkeypatch
     tasks = -(-m.bronze["transactions"].count() // 100)
     assert m.fact_sales.rdd.getNumPartitions() == m.product_region_monthly.rdd.getNumPartitions() == tasks > 4
     assert sorted(map(tuple, m.product_region_monthly.collect()), key=str) == expected
+
+
+def test_order_ids_are_not_shuffled_to_the_products_sold(spark):
+    sales = spark.createDataFrame(
+        [("O1", "P1", 10.0), ("O1", "P1", 5.0), ("O2", "P1", 1.0), (None, "P1", 2.0), ("O2", "P2", None)],
+        "order_id string, product_id string, sales_amount double").selectExpr(
+        "*", "'2024-01' year_month", "1 region_key", "1D profit", "1D quantity")
+    mart = marts.product_region_monthly(sales, tasks=3)
+    plan = mart._jdf.queryExecution().optimizedPlan()
+    while plan.nodeName() != "RepartitionByExpression":
+        plan = plan.children().apply(0)
+    assert "order_id" not in plan.output().mkString(" ")
+    got = sorted((r.product_id, r.total_sales, r.order_count, r.total_quantity) for r in mart.collect())
+    assert got == [("P1", 18.0, 2, 4.0), ("P2", None, 1, 1.0)]
